@@ -41,16 +41,15 @@ def _neighbour_cells(cells: DataFrame, cx: str, cy: str, size: float) -> DataFra
 
 def _round(points: DataFrame, cells: DataFrame, px: str, py: str, cx: str, cy: str,
            keys: Sequence[str], size: float) -> DataFrame:
+    """Best candidate per point among the cells of its 3 x 3 neighbourhood; NULL when there is none."""
     pts = points.withColumns({
         "__bx": F.floor(F.col(px) / F.lit(size)),
         "__by": F.floor(F.col(py) / F.lit(size)),
     })
-    cand = pts.join(_neighbour_cells(cells, cx, cy, size), ["__bx", "__by"])
+    cand = pts.join(_neighbour_cells(cells, cx, cy, size), ["__bx", "__by"], "left")
     d2 = (F.col(px) - F.col(cx)) ** 2 + (F.col(py) - F.col(cy)) ** 2
-    best = (cand
-            .groupBy(px, py)
-            .agg(F.min(F.struct(d2.alias("d2"), *[F.col(k) for k in keys])).alias("__best")))
-    return best
+    candidate = F.when(F.col(cx).isNotNull(), F.struct(d2.alias("d2"), *[F.col(k) for k in keys]))
+    return cand.groupBy(px, py).agg(F.min(candidate).alias("__best"))
 
 
 def nearest_cell(points: DataFrame, cells: DataFrame, x: str, y: str, keys: Sequence[str] = ("LAMBX", "LAMBY"),
@@ -66,39 +65,35 @@ def nearest_cell(points: DataFrame, cells: DataFrame, x: str, y: str, keys: Sequ
         F.col("__cx").isNotNull() & F.col("__cy").isNotNull())
     located = (F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
     coords = points.where(located).select(F.col(x).alias("__px"), F.col(y).alias("__py")).distinct()
-    coords = materialize(coords)
-
-    ext = coords.agg(F.min("__px"), F.max("__px"), F.min("__py"), F.max("__py")).first()
-    cext = cells.agg(F.min("__cx"), F.max("__cx"), F.min("__cy"), F.max("__cy"), F.count("*")).first()
-    if ext[0] is None or not cext[4]:
-        solved = None
-    else:
-        span = max(max(ext[1], cext[1]) - min(ext[0], cext[0]), max(ext[3], cext[3]) - min(ext[2], cext[2]))
-        size = float(bucket_m)
-        pending = coords
-        parts = []
-        while True:
-            last = size >= span
-            best = materialize(_round(pending, cells, "__px", "__py", "__cx", "__cy", keys, size))
-            done = best if last else best.where(F.col("__best.d2") <= F.lit(size * size))
-            parts.append(done)
-            if last:
-                break
-            pending = pending.join(done.select("__px", "__py"), ["__px", "__py"], "left_anti")
-            pending = materialize(pending)
-            if pending.isEmpty():
-                break
-            size *= growth
-        solved = parts[0]
-        for p in parts[1:]:
-            solved = solved.unionByName(p)
-        solved = solved.select(
-            "__px", "__py", *[F.col(f"__best.{k}").alias(k) for k in keys],
-            F.sqrt(F.col("__best.d2")).alias(dist_col))
 
+    both = (coords.select(F.lit(True).alias("pt"), F.col("__px").alias("a"), F.col("__py").alias("b"))
+            .unionByName(cells.select(F.lit(False).alias("pt"), F.col("__cx").alias("a"), F.col("__cy").alias("b"))))
+    ext = both.agg(F.min("a"), F.max("a"), F.min("b"), F.max("b"), F.count_if("pt"), F.count_if(~F.col("pt"))).first()
     base = points.drop(*[c for c in keys + [dist_col] if c in points.columns])
-    if solved is None:
+    if not ext[4] or not ext[5]:
         return base.withColumns({**{k: F.lit(None).cast(cells.schema[k].dataType) for k in keys},
                                  dist_col: F.lit(None).cast("double")})
+    span = max(ext[1] - ext[0], ext[3] - ext[2])
+    size = float(bucket_m)
+    pending = coords
+    parts = []
+    while True:
+        best = materialize(_round(pending, cells, "__px", "__py", "__cx", "__cy", keys, size))
+        if size >= span:
+            # The neighbourhood now holds every cell, so every remaining point is exact.
+            parts.append(best)
+            break
+        certain = F.col("__best").isNotNull() & (F.col("__best.d2") <= F.lit(size * size))
+        parts.append(best.where(certain))
+        pending = best.where(~certain).select("__px", "__py")
+        if pending.isEmpty():
+            break
+        size *= growth
+    solved = parts[0]
+    for p in parts[1:]:
+        solved = solved.unionByName(p)
+    solved = solved.select(
+        "__px", "__py", *[F.col(f"__best.{k}").alias(k) for k in keys],
+        F.sqrt(F.col("__best.d2")).alias(dist_col))
     joined = base.join(solved, (F.col(x) == F.col("__px")) & (F.col(y) == F.col("__py")), "left")
     return joined.drop("__px", "__py")

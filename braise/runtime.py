@@ -24,17 +24,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
     """Compute ``df`` once for reuse by several later steps.
 
-    With a shared checkpoint folder configured, the result is written there
-    with a reliable checkpoint, which cuts the lineage and survives the loss
-    of executors.  Without one, the rows are persisted to memory and disk;
-    lost blocks are then recomputed from the lineage.
+    The rows are persisted to memory and disk; blocks lost with an executor
+    are recomputed from the lineage.  With ``cut_lineage`` and a shared
+    checkpoint folder configured, the persisted rows are also written there
+    with a reliable checkpoint, which ends the lineage for iterative jobs.
     """
-    spark = df.sparkSession
-    if ensure_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
+    if cut_lineage and ensure_checkpoint_dir(df.sparkSession):
+        return out.checkpoint(eager=True)
     return out
