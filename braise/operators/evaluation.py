@@ -62,6 +62,7 @@ def classification_report(pred: DataFrame, actual: str = "INCENDIE", predicted:
     p0, r0 = ratio(tn, tn + fn), ratio(tn, tn + fp)
     c = c.select("*", p0.alias("p0"), r0.alias("r0"), p1.alias("p1"), r1.alias("r1"),
                  (tn + fp).alias("s0"), (tp + fn).alias("s1"))
+
     def f_score(p, r):
         return ratio(F.lit(2.0) * F.col(p) * F.col(r), F.col(p) + F.col(r))
 
@@ -130,9 +131,8 @@ def roc_auc(scores: DataFrame, label: str = "INCENDIE", score: str = "fire_proba
 
 def _pr_points(cum: DataFrame) -> DataFrame:
     """Points of the precision-recall curve down to the highest score with full recall."""
-    full = cum.where(F.col("tp") == F.col("P")).agg(F.max("threshold").alias("__full"))
-    pts = cum.where(F.col("P") > 0).join(F.broadcast(full), how="inner", on=F.lit(True))
-    pts = pts.where(F.col("threshold") >= F.col("__full")).drop("__full")
+    full = cum.where((F.col("P") > 0) & (F.col("tp") == F.col("P"))).agg(F.max("threshold")).first()[0]
+    pts = cum.where((F.col("P") > 0) & (F.col("threshold") >= F.lit(full)))
     prev_n = F.col("tp") + F.col("fp") - F.col("pos") - F.col("neg")
     return pts.select(
         "threshold", (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),

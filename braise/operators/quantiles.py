@@ -35,9 +35,12 @@ def _bracket(values: DataFrame, col: str, rank: int, n: int) -> tuple[float, flo
     return lo, hi
 
 
-def kth_values(df: DataFrame, cols: Sequence[str], ranks: dict[str, list[int]],
+def kth_values(df: DataFrame, cols: Sequence[str], ranks: dict[str, list[int]], counts: dict[str, int],
                rank_limit: int = RANK_LIMIT) -> dict[tuple[str, int], float]:
-    """Exact ``k``-th smallest non-NULL value (1-based) of each column for the listed ranks."""
+    """Exact ``k``-th smallest non-NULL value (1-based) of each column for the listed ranks.
+
+    ``counts`` holds the number of non-NULL values of each column.
+    """
     found: dict[tuple[str, int], float] = {}
     small: list[tuple[str, int, object, int]] = []  # column, rank, candidate filter, values below it
     for c in cols:
@@ -45,7 +48,7 @@ def kth_values(df: DataFrame, cols: Sequence[str], ranks: dict[str, list[int]],
         for k in ranks.get(c, []):
             cond, below = F.lit(True), 0
             cand = base
-            n = cand.count()
+            n = counts[c]
             settled = False
             while n > rank_limit:
                 lo, hi = _bracket(cand, "v", k - below, n)
@@ -89,7 +92,7 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float |
         n = counts_row[c]
         if n:
             ranks[c] = sorted({(n + 1) // 2, n // 2 + 1})
-    vals = kth_values(df, cols, ranks)
+    vals = kth_values(df, cols, ranks, {c: counts_row[c] for c in cols})
     out = {}
     for c in cols:
         n = counts_row[c]

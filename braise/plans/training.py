@@ -135,8 +135,8 @@ def shapes(spark: SparkSession, root: str, names=tuple(RAW_SCHEMAS)) -> DataFram
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling table per cell-day."""
-    return build_tables(spark, root)["training"]
+    """The modelling table per cell-day, computed once and kept for the steps that reuse it."""
+    return materialize(build_tables(spark, root)["training"])
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
