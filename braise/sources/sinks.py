@@ -36,13 +36,18 @@ def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str] | None, options
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None,
-                **options) -> str:
-    """Write ``df`` as a new committed version of the table at ``path``; return its folder."""
+                tag: str | None = None, **options) -> str:
+    """Write ``df`` as a new committed version of the table at ``path``; return its folder.
+
+    ``tag`` is stored with the commit, so that a writer can tell whether a
+    given unit of work (such as a stream micro-batch) was already committed.
+    """
     version = _new_version()
     folder = f"{path.rstrip('/')}/{version}"
     _writer(df, fmt, partition_by, options).save(folder)
     spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(
+    marker = version if tag is None else f"{version} {tag}"
+    spark.createDataFrame([(marker,)], "version string").coalesce(1).write.mode("errorifexists").text(
         f"{path.rstrip('/')}/{COMMITS}/{version}")
     return folder
 
@@ -57,13 +62,26 @@ def sink_csv(df: DataFrame, path: str, sep: str = ";") -> str:
     return write_table(df, path, "csv", None, header="true", sep=sep, encoding="UTF-8")
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the committed versions of a table, oldest first."""
+def committed_markers(spark: SparkSession, path: str) -> list[tuple[str, str | None]]:
+    """(version, tag) of every committed version of a table, oldest first."""
     try:
         rows = spark.read.text(f"{path.rstrip('/')}/{COMMITS}/*").collect()
     except AnalysisException:
         return []
-    return sorted({r["value"] for r in rows})
+    out = set()
+    for r in rows:
+        version, _, tag = r["value"].partition(" ")
+        out.add((version, tag or None))
+    return sorted(out)
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the committed versions of a table, oldest first."""
+    return [v for v, _ in committed_markers(spark, path)]
+
+
+def committed_tags(spark: SparkSession, path: str) -> set[str]:
+    return {t for _, t in committed_markers(spark, path) if t}
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
