@@ -64,6 +64,8 @@ def nearest_cell(points: DataFrame, cells: DataFrame, x: str, y: str, keys: Sequ
     cells = cells.select(*keys, F.col(cell_x).alias("__cx"), F.col(cell_y).alias("__cy")).where(
         F.col("__cx").isNotNull() & F.col("__cy").isNotNull())
     located = (F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
+    # The points are read three times (extent, search, join back), so they are computed once.
+    points = materialize(points)
     coords = points.where(located).select(F.col(x).alias("__px"), F.col(y).alias("__py")).distinct()
 
     both = (coords.select(F.lit(True).alias("pt"), F.col("__px").alias("a"), F.col("__py").alias("b"))
