@@ -72,16 +72,18 @@ def classification_report(pred: DataFrame, actual: str = "INCENDIE", predicted:
     def weighted(a, b):
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), s)
 
+    def row(label, p, r, f1, support):
+        return F.struct(F.lit(label).alias("label"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+                        support.cast("long").alias("support"))
+
+    col = F.col
     return c.select(F.explode(F.array(
-        F.struct(F.lit("0").alias("label"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, s),
-        F.struct(F.lit("weighted avg"), weighted("p0", "p1"), weighted("r0", "r1"), weighted("f0", "f1"), s),
-    )).alias("r")).select("r.*").select("label", F.col("precision").cast("double"),
-                                        F.col("recall").cast("double"), F.col("f1").cast("double"),
-                                        F.col("support").cast("long"))
+        row("0", col("p0"), col("r0"), col("f0"), col("s0")),
+        row("1", col("p1"), col("r1"), col("f1"), col("s1")),
+        row("macro avg", (col("p0") + col("p1")) / 2, (col("r0") + col("r1")) / 2, (col("f0") + col("f1")) / 2, s),
+        row("weighted avg", weighted("p0", "p1"), weighted("r0", "r1"), weighted("f0", "f1"), s),
+    )).alias("r")).select("r.*")
 
 
 def cumulative_counts(scores: DataFrame, label: str = "INCENDIE", score: str = "fire_probability") -> DataFrame:
@@ -124,7 +126,9 @@ def roc_curve(scores: DataFrame, label: str = "INCENDIE", score: str = "fire_pro
 def roc_auc(scores: DataFrame, label: str = "INCENDIE", score: str = "fire_probability") -> DataFrame:
     """Trapezoid area under the ROC curve; ties count one half.  NULL when a class is absent."""
     cum = cumulative_counts(scores, label, score)
-    area = F.sum((F.col("neg") / F.col("N")) * ((F.col("tp") - F.col("pos")) + F.col("tp")) / (F.lit(2.0) * F.col("P")))
+    both = (F.col("P") > 0) & (F.col("N") > 0)
+    area = F.sum(F.when(both, (F.col("neg") / F.col("N")) * ((F.col("tp") - F.col("pos")) + F.col("tp"))
+                        / (F.lit(2.0) * F.col("P"))))
     agg = cum.agg(area.alias("a"), F.max("P").alias("P"), F.max("N").alias("N"))
     return agg.select(F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("a")).alias("roc_auc"))
 

@@ -46,7 +46,7 @@ def kth_values(df: DataFrame, cols: Sequence[str], ranks: dict[str, list[int]],
     for c in cols:
         base = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
         for k in ranks.get(c, []):
-            cond, below = F.lit(True), 0
+            cond, below = None, 0
             cand = base
             n = counts[c]
             settled = False
@@ -59,19 +59,35 @@ def kth_values(df: DataFrame, cols: Sequence[str], ranks: dict[str, list[int]],
                 stats = cand.agg(F.count_if(F.col("v") < lo).alias("lt"),
                                  F.count_if(F.col("v").between(lo, hi)).alias("mid")).first()
                 below += stats["lt"]
-                cond = cond & F.col("v").between(lo, hi)
+                step = F.col("v").between(lo, hi)
+                cond = step if cond is None else cond & step
                 cand = base.where(cond)
                 n = stats["mid"]
             if not settled:
                 small.append((c, k, cond, below))
     if not small:
         return found
+    # Columns ranked whole share one scan: unpivot, rank per column, keep the wanted ranks.
+    whole = [(c, k) for c, k, cond, below in small if below == 0 and cond is None]
+    if whole:
+        wanted = {}
+        for c, k in whole:
+            wanted.setdefault(c, []).append(k)
+        lookup = F.create_map(*[x for c, ks in wanted.items() for x in (F.lit(c), F.array(*[F.lit(k) for k in ks]))])
+        ranked = long_format(df, list(wanted), "feature", "v").withColumn(
+            "__r", F.row_number().over(Window.partitionBy("feature").orderBy("v")))
+        for r in ranked.where(F.array_contains(F.element_at(lookup, F.col("feature")), F.col("__r"))).collect():
+            found[(r["feature"], r["__r"])] = r["v"]
     parts = []
     for c, k, cond, below in small:
+        if cond is None:
+            continue
         part = (df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
                 .where(cond).select(F.lit(c).alias("feature"), F.lit(k - below).alias("want"),
                                     F.lit(k).alias("k"), "v"))
         parts.append(part)
+    if not parts:
+        return found
     allc = parts[0]
     for p in parts[1:]:
         allc = allc.unionByName(p)

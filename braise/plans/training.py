@@ -114,7 +114,7 @@ def coverage(panel_cells_df: DataFrame, labels: DataFrame) -> DataFrame:
     out = out.withColumn("days", days).withColumn("cell_days", F.col("cells") * F.col("days"))
     return out.select("cells", F.col("first_year").cast("int"), F.col("last_year").cast("int"), "days",
                       "cell_days", "label_rows",
-                      (F.col("label_rows") / F.col("cell_days")).alias("positive_rate"))
+                      F.try_divide(F.col("label_rows"), F.col("cell_days")).alias("positive_rate"))
 
 
 def shapes(spark: SparkSession, root: str, names=tuple(RAW_SCHEMAS)) -> DataFrame:

@@ -62,7 +62,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """Watch a folder of Parquet files; ``folder/name.parquet`` watches only that file's name in the folder."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if path.endswith(".parquet"):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):
