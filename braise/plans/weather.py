@@ -133,6 +133,12 @@ def weather_feature_panel(spark: SparkSession, root: str) -> DataFrame:
     return feature_panel(*read_weather(spark, root))
 
 
+def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Cell-days of 2015-2024 delivered with conflicting values: every distinct version, kept out of the panel."""
+    return quarantined_cell_days(*read_weather(spark, root)).select(
+        *WEATHER_COLUMNS, F.col("versions").cast("long").alias("versions"))
+
+
 def weather_rows_per_year(spark: SparkSession, root: str) -> DataFrame:
     return rows_per_year(*read_weather(spark, root))
 
