@@ -10,6 +10,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("braise-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.ui.retainedExecutions", "20")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
