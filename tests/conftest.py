@@ -15,7 +15,9 @@ def spark():
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="braise-ckpt-", dir="/tmp"))
+        # The folder can only be named before the session starts.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="braise-ckpt-", dir="/tmp")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
