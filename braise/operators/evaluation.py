@@ -193,3 +193,24 @@ def top_risk(scores: DataFrame, k: int, score: str = "fire_probability",
     order = [F.col(score).desc()] + [F.col(c).asc() for c in ties]
     top = scores.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int"))
+
+
+def holdout_report(pred: DataFrame, actual: str = "INCENDIE", predicted: str = "predicted_fire",
+                   score: str = "fire_probability") -> DataFrame:
+    """Quality of scored, thresholded rows as (metric, value) rows.
+
+    Accuracy, balanced accuracy, ROC area and average precision, then
+    precision, recall, F1 and support of every classification-report row
+    (``precision_1``, ``recall_macro avg``, ...).  Each part is one small
+    aggregate; persist ``pred`` first when it is costly to recompute.
+    """
+    acc = accuracy_metrics(pred, actual, predicted).selectExpr(
+        "stack(2, 'accuracy', accuracy, 'balanced_accuracy', balanced_accuracy) as (metric, value)")
+    auc = roc_auc(pred, actual, score).select(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value"))
+    ap = average_precision(pred, actual, score).select(F.lit("average_precision").alias("metric"),
+                                                        F.col("average_precision").alias("value"))
+    rep = classification_report(pred, actual, predicted)
+    parts = [F.struct(F.concat(F.lit(f"{m}_"), F.col("label")).alias("metric"), F.col(m).cast("double").alias("value"))
+             for m in ("precision", "recall", "f1", "support")]
+    per_class = rep.select(F.explode(F.array(*parts)).alias("m")).select("m.*")
+    return acc.unionByName(auc).unionByName(ap).unionByName(per_class)

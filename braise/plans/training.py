@@ -79,6 +79,22 @@ def weather_conditions(training: DataFrame) -> DataFrame:
                  *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in CONDITION_FEATURES]))
 
 
+DRYNESS_FEATURES = ["T_MOY_7J", "HU_MOY_7J", "PLUIE_30J", "JOURS_SANS_PLUIE_30J", "SWI"]
+
+
+def dryness_by_cell_year(training: DataFrame, features=DRYNESS_FEATURES) -> DataFrame:
+    """Per cell and year: fire-season days, fire days, and mean dryness over all and over fire days.
+
+    One aggregation whose partial step runs before the shuffle, so each task
+    sends at most one row per cell-year it holds.
+    """
+    fire = F.col("INCENDIE") == 1
+    aggs = [F.count(F.lit(1)).alias("season_days"), F.count_if(fire).alias("fire_days")]
+    aggs += [F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in features]
+    aggs += [F.avg(F.when(fire, F.col(c).cast("double"))).alias(f"fire_day_mean_{c}") for c in features]
+    return season(training).groupBy(*CELL, "ANNEE").agg(*aggs)
+
+
 def finite_audit(df: DataFrame) -> DataFrame:
     """Per numeric column: NULLs, NaNs, infinities and the largest finite magnitude."""
     numeric = [f for f in df.schema.fields
@@ -135,8 +151,8 @@ def shapes(spark: SparkSession, root: str, names=tuple(RAW_SCHEMAS)) -> DataFram
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling table per cell-day, computed once and kept for the steps that reuse it."""
-    return materialize(build_tables(spark, root)["training"])
+    """The modelling table per cell-day, computed once and checkpointed for the steps that reuse it."""
+    return materialize(build_tables(spark, root)["training"], cut_lineage=True)
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -151,6 +167,11 @@ def fire_weather_conditions(spark: SparkSession, root: str) -> DataFrame:
     return weather_conditions(training_table(spark, root))
 
 
+def cell_year_fire_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Fire days next to the mean fire-season dryness of each cell-year."""
+    return dryness_by_cell_year(training_table(spark, root))
+
+
 def feature_finite_audit(spark: SparkSession, root: str) -> DataFrame:
     return finite_audit(training_table(spark, root))
 

@@ -30,7 +30,11 @@ def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
     The rows are persisted to memory and disk; blocks lost with an executor
     are recomputed from the lineage.  With ``cut_lineage`` and a shared
     checkpoint folder configured, the persisted rows are also written there
-    with a reliable checkpoint, which ends the lineage for iterative jobs.
+    with a reliable checkpoint, which ends the lineage: later jobs plan
+    against a short plan and survive lost executors without recomputing the
+    inputs.  Iterative fits, which run one job per iteration, need this most.
+    The persisted copy stays, so a later job of the same session that builds
+    the same plan finds it cached instead of computing it again.
     """
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()

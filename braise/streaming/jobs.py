@@ -11,7 +11,8 @@
 * Weather panel: each micro-batch appends its rows to a log and recomputes
   the panel of the cells it touched from their whole logged series (a late
   row changes the later windows of its cell), then replaces those cells'
-  rows in the written panel.
+  rows in the written panel.  Log and panel are bucketed by cell, so a
+  batch reads and rewrites only the buckets of the cells it touched.
 
 Stream state and output live under the shared checkpoint folder, so a job
 that stops restarts from its checkpoint without losing or repeating rows.
@@ -113,7 +114,7 @@ def labels_stream(spark: SparkSession, source: str, towns: DataFrame, centres: D
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = daily_labels(located_fires(batch, towns, centres))
-        old = table.read(batch.sparkSession).join(new.select(*LABEL_KEYS), LABEL_KEYS, "left_semi")
+        old = table.read_touching(new).join(new.select(*LABEL_KEYS), LABEL_KEYS, "left_semi")
         summed = (old.unionByName(new).groupBy(*LABEL_KEYS)
                   .agg(F.sum("NB_INCENDIES").cast("long").alias("NB_INCENDIES"),
                        F.sum("SURFACE_TOTALE_M2").alias("SURFACE_TOTALE_M2"))
@@ -136,8 +137,8 @@ def panel_stream(spark: SparkSession, sources: list[str], folder: str, files_per
                  available_now: bool = True):
     """Start the panel stream over one or more weather file folders."""
     schema = panel_schema(spark)
-    table = KeyedTable(f"{folder}/table", CELL + ["DATE"], schema)
-    log = AppendLog(f"{folder}/rows", WEATHER)
+    table = KeyedTable(f"{folder}/table", CELL + ["DATE"], schema, bucket_keys=CELL)
+    log = AppendLog(f"{folder}/rows", WEATHER, bucket_keys=CELL)
     stream = _source(spark, sources[0], WEATHER, files_per_batch)
     for s in sources[1:]:
         stream = stream.unionByName(_source(spark, s, WEATHER, files_per_batch))
@@ -146,7 +147,7 @@ def panel_stream(spark: SparkSession, sources: list[str], folder: str, files_per
         session = batch.sparkSession
         log.append(batch, batch_id)
         cells = batch.select(*CELL).distinct()
-        rows = log.read(session).join(cells, CELL, "left_semi")
+        rows = log.read_touching(batch).join(cells, CELL, "left_semi")
         empty = session.createDataFrame([], WEATHER)
         table.upsert(feature_panel(rows, empty).select(*PANEL_COLUMNS), batch_id, replace_keys=CELL)
 

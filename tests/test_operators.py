@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from braise.functions.calendar import date_parts_int, season_encoding
 from braise.functions.lambert import reproject_lambert2e_to_l93, reproject_lonlat
@@ -16,6 +18,8 @@ from braise.operators.filters import exclude_codes, filter_date_range
 from braise.operators.quantiles import exact_medians
 from braise.operators.sampling import stratified_flag, undersample
 from braise.operators.spatial import nearest_cell
+from braise.plans.models import binned_roc_area, round_metrics
+from braise.plans.training import dryness_by_cell_year
 from braise.plans.vegetation import tree_statistics
 
 
@@ -210,3 +214,61 @@ def test_histogram_bins(spark):
     h = E.score_histogram(_scores(spark), 50).orderBy("bin").collect()
     assert len(h) == 50 and sum(r["rows"] for r in h) == 6 and h[-1]["rows"] == 2
     assert math.isclose(h[0]["lower"], 0.1)
+
+
+def test_holdout_report(spark):
+    pred = E.apply_threshold(_scores(spark), 0.3)
+    got = {r["metric"]: r["value"] for r in E.holdout_report(pred).collect()}
+    want = {"accuracy": 0.5, "balanced_accuracy": 0.5, "roc_auc": 0.611111, "average_precision": 0.588889,
+            "precision_1": 0.5, "recall_1": 2 / 3, "support_1": 3.0, "precision_0": 0.5, "recall_0": 1 / 3,
+            "support_0": 3.0, "support_macro avg": 6.0}
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-6), k
+    assert len(got) == 4 + 4 * 4
+
+
+def test_binned_roc_area_matches_pair_share():
+    # Bins of (bin, positives, negatives); each bin is one tied score.
+    bins = [(9, 1, 1), (7, 1, 0), (3, 0, 1), (2, 1, 0), (1, 0, 1)]
+    pos = [b for b, p, _ in bins for _ in range(p)]
+    neg = [b for b, _, n in bins for _ in range(n)]
+    want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert binned_roc_area(bins) == pytest.approx(want)
+    assert math.isnan(binned_roc_area([(3, 2, 0)]))
+
+
+def test_round_metrics_split_by_holdout(spark):
+    rows = [(1, False, 0.8), (0, False, 0.4), (0, False, 0.1), (1, True, 0.2), (0, True, 0.6)]
+    schema = T.StructType([T.StructField("INCENDIE", T.IntegerType()), T.StructField("is_validation", T.BooleanType()),
+                           T.StructField("probability", VectorUDT())])
+    df = spark.createDataFrame([(y, v, Vectors.dense([1 - p, p])) for y, v, p in rows], schema)
+    m = round_metrics(df)
+    fit_loss = -(math.log(0.8) + math.log(0.6) + math.log(0.9)) / 3
+    assert m[False]["loss"] == pytest.approx(fit_loss)
+    assert (m[False]["auc"], m[False]["precision"], m[False]["recall"]) == (1.0, 0.5, 1.0)
+    assert (m[True]["auc"], m[True]["precision"], m[True]["recall"]) == (0.0, 0.0, 0.0)
+
+
+def test_dryness_by_cell_year_matches_brute_force(spark):
+    feats = ["T_MOY_7J", "HU_MOY_7J", "PLUIE_30J", "JOURS_SANS_PLUIE_30J", "SWI"]
+    # Odd rows: a month outside the season, NULL features, a cell-year without fire days.
+    rows = [(1, 1, 2020, 6, 1, 20.0, 50.0, 3.0, 10, 0.2), (1, 1, 2020, 7, 0, 25.0, None, 0.0, 20, 0.1),
+            (1, 1, 2020, 11, 1, 5.0, 90.0, 40.0, 0, 0.9), (1, 1, 2021, 5, 0, None, 60.0, 1.0, 5, None),
+            (2, 1, 2020, 8, 1, 30.0, 30.0, 0.0, 25, 0.05), (2, 1, 2020, 8, 1, 28.0, 35.0, None, 24, 0.07)]
+    schema = ("LAMBX int, LAMBY int, ANNEE int, MOIS int, INCENDIE int, T_MOY_7J double, HU_MOY_7J double, "
+              "PLUIE_30J double, JOURS_SANS_PLUIE_30J int, SWI double")
+    got = {(r["LAMBX"], r["LAMBY"], r["ANNEE"]): r for r in dryness_by_cell_year(spark.createDataFrame(rows, schema)).collect()}
+
+    def mean(vals):
+        vals = [v for v in vals if v is not None]
+        return sum(vals) / len(vals) if vals else None
+
+    season_rows = [r for r in rows if 5 <= r[3] <= 10]
+    assert set(got) == {r[:3] for r in season_rows}
+    for key, out in got.items():
+        mine = [r for r in season_rows if r[:3] == key]
+        assert out["season_days"] == len(mine) and out["fire_days"] == sum(r[4] for r in mine)
+        for i, c in enumerate(feats, start=5):
+            for name, keep in ((f"mean_{c}", mine), (f"fire_day_mean_{c}", [r for r in mine if r[4] == 1])):
+                want = mean([r[i] for r in keep])
+                assert (out[name] is None) if want is None else out[name] == pytest.approx(want), (key, name)

@@ -73,3 +73,17 @@ def test_replayed_batch_is_skipped(spark, scratch):
     table.upsert(spark.createDataFrame([(2, 99)], schema), 1)
     table.upsert(spark.createDataFrame([(2, 12345)], schema), 1)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 10), (2, 99)]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from braise.sources.sinks import committed_markers
+    schema = spark.createDataFrame([], "k int, d int, v long").schema
+    table = KeyedTable(f"{scratch}/bucketed", ["k", "d"], schema, bucket_keys=["k"], buckets=8)
+    table.upsert(spark.createDataFrame([(k, d, k * 10 + d) for k in range(20) for d in range(3)], schema), 0)
+    # Replacing by k alone drops every old day of key 5, and only key 5's bucket is written again.
+    table.upsert(spark.createDataFrame([(5, 9, -1)], schema), 1, replace_keys=["k"])
+    rows = sorted(tuple(r) for r in table.read(spark).collect())
+    want = sorted([(k, d, k * 10 + d) for k in range(20) if k != 5 for d in range(3)] + [(5, 9, -1)])
+    assert rows == want
+    second = [t for _, t in committed_markers(spark, table.path) if t.startswith("batch-1|")]
+    assert len(second) == 1 and len(second[0].split("|")[1].split(",")) == 1
