@@ -34,7 +34,7 @@ from braise.plans.weather import feature_panel
 from braise.runtime import checkpoint_dir
 from braise.sources.readers import read_raw, table_path
 from braise.sources.schemas import FIRE_COLUMNS, FIRES, WEATHER
-from braise.streaming.tables import AppendLog, KeyedTable
+from braise.streaming.tables import DEFAULT_BUCKETS, AppendLog, KeyedTable, touched_buckets
 
 ALERT_COUNT_SCHEMA = T.StructType([
     T.StructField("departement", T.StringType()), T.StructField("alert_day", T.DateType()),
@@ -134,22 +134,26 @@ def panel_schema(spark: SparkSession) -> T.StructType:
 
 
 def panel_stream(spark: SparkSession, sources: list[str], folder: str, files_per_batch: int = 1,
-                 available_now: bool = True):
+                 available_now: bool = True, buckets: int = DEFAULT_BUCKETS):
     """Start the panel stream over one or more weather file folders."""
     schema = panel_schema(spark)
-    table = KeyedTable(f"{folder}/table", CELL + ["DATE"], schema, bucket_keys=CELL)
-    log = AppendLog(f"{folder}/rows", WEATHER, bucket_keys=CELL)
+    table = KeyedTable(f"{folder}/table", CELL + ["DATE"], schema, bucket_keys=CELL, buckets=buckets)
+    log = AppendLog(f"{folder}/rows", WEATHER, bucket_keys=CELL, buckets=buckets)
     stream = _source(spark, sources[0], WEATHER, files_per_batch)
     for s in sources[1:]:
         stream = stream.unionByName(_source(spark, s, WEATHER, files_per_batch))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        log.append(batch, batch_id)
+        batch = batch.persist()
+        # Log and panel share the bucketing by cell, so the batch's buckets are found once.
+        hit = touched_buckets(batch, CELL, buckets)
+        log.append(batch, batch_id, hit)
         cells = batch.select(*CELL).distinct()
-        rows = log.read_touching(batch).join(cells, CELL, "left_semi")
+        rows = log.read(session, hit).join(cells, CELL, "left_semi")
         empty = session.createDataFrame([], WEATHER)
-        table.upsert(feature_panel(rows, empty).select(*PANEL_COLUMNS), batch_id, replace_keys=CELL)
+        table.upsert(feature_panel(rows, empty).select(*PANEL_COLUMNS), batch_id, replace_keys=CELL, buckets=hit)
+        batch.unpersist()
 
     writer = stream.writeStream.outputMode("append").foreachBatch(merge)
     return table, _run(writer, f"{folder}/checkpoint", available_now)

@@ -85,8 +85,12 @@ class KeyedTable:
         """The current rows of the buckets that ``rows`` fall into."""
         return self.read(rows.sparkSession, touched_buckets(rows, self.bucket_keys, self.buckets))
 
-    def upsert(self, rows: DataFrame, batch_id: int, replace_keys: Sequence[str] | None = None) -> None:
-        """Replace the rows whose ``replace_keys`` (default: the keys) occur in ``rows``."""
+    def upsert(self, rows: DataFrame, batch_id: int, replace_keys: Sequence[str] | None = None,
+               buckets: Sequence[int] | None = None) -> None:
+        """Replace the rows whose ``replace_keys`` (default: the keys) occur in ``rows``.
+
+        ``buckets`` may pass the buckets of ``rows`` when the caller already knows them.
+        """
         spark = rows.sparkSession
         tag = batch_tag(batch_id)
         owners, tags = self._owners(spark)
@@ -97,7 +101,7 @@ class KeyedTable:
         if missing:
             raise ValueError(f"replace keys {by} must include the bucket keys {self.bucket_keys}")
         new = rows.select(*self.schema.names)
-        hit = touched_buckets(new, self.bucket_keys, self.buckets)
+        hit = sorted(buckets) if buckets is not None else touched_buckets(new, self.bucket_keys, self.buckets)
         if not hit:
             return
         current = self.read(spark, hit)
@@ -115,13 +119,14 @@ class AppendLog:
         self.path, self.schema = path.rstrip("/"), schema
         self.bucket_keys, self.buckets = list(bucket_keys), buckets
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, buckets: Sequence[int] | None = None) -> None:
+        """Log ``rows`` as batch ``batch_id``; ``buckets`` may pass their buckets when already known."""
         folder = f"{self.path}/b{batch_id:012d}"
         spark = rows.sparkSession
         if committed_tags(spark, folder):
             return
         out = rows.select(*self.schema.names)
-        hit = touched_buckets(out, self.bucket_keys, self.buckets)
+        hit = sorted(buckets) if buckets is not None else touched_buckets(out, self.bucket_keys, self.buckets)
         out = out.withColumn(BUCKET, bucket_of(self.bucket_keys, self.buckets))
         write_table(out.repartition(BUCKET), folder, partition_by=[BUCKET],
                     tag=f"{batch_tag(batch_id)}|{','.join(str(b) for b in hit)}")
