@@ -40,7 +40,7 @@ def exclude_codes(df: DataFrame, col: str, codes: Iterable[str]) -> DataFrame:
 
 
 def any_missing(cols: Sequence[str]) -> Column:
-    """True when any listed column is NULL (or NaN, for floating columns)."""
+    """True when any listed column is NULL."""
     out = F.lit(False)
     for c in cols:
         out = out | F.col(c).isNull()

@@ -272,3 +272,19 @@ def test_dryness_by_cell_year_matches_brute_force(spark):
             for name, keep in ((f"mean_{c}", mine), (f"fire_day_mean_{c}", [r for r in mine if r[4] == 1])):
                 want = mean([r[i] for r in keep])
                 assert (out[name] is None) if want is None else out[name] == pytest.approx(want), (key, name)
+
+
+def test_table_summaries(spark):
+    from braise.operators import summaries as S
+    a = spark.createDataFrame([(1, 1, 2.0), (1, 1, None), (2, 1, float("nan"))], "LAMBX int, LAMBY int, v double")
+    b = spark.createDataFrame([(2, 1, 1.0), (None, 3, 4.0)], "LAMBX int, LAMBY int, v double")
+    both = S.union_all(a, b)
+    assert both.count() == 5
+    assert sorted((tuple(r) for r in S.distinct_cells(both).collect()), key=repr) == sorted([(1, 1), (2, 1), (None, 3)], key=repr)
+    counts = {r["LAMBX"]: r["rows"] for r in S.value_counts(both, "LAMBX").collect()}
+    assert counts == {1: 2, 2: 2, None: 1}
+    m = S.missing_report(both, ["LAMBX", "v"]).first()
+    assert (m["rows"], m["missing"]) == (5, 3) and m["share"] == pytest.approx(0.6)
+    per = {r["LAMBY"]: r["missing"] for r in S.missing_report(both, ["v"], by=["LAMBY"]).collect()}
+    assert per == {1: 2, 3: 0}
+    assert [r["v"] for r in S.preview(both.where(F.col("v") > 0), 2, ["v"]).collect()] == [1.0, 2.0]
