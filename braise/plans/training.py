@@ -17,7 +17,7 @@ from braise.plans.defaults import (CELL, PANEL_COLUMNS, SEASON_FIRST_MONTH, SEAS
                                    TRAINING_COLUMNS, VEGETATION_PAYLOAD)
 from braise.plans.fires import daily_labels, located_fires
 from braise.plans.vegetation import cell_centres, plot_statistics, vegetation_table
-from braise.plans.weather import feature_panel, panel_cells, read_weather
+from braise.plans.weather import delivered_panel_cells, feature_panel, read_weather
 from braise.runtime import materialize
 from braise.sources.readers import read_raw, table_path
 from braise.sources.schemas import RAW_SCHEMAS
@@ -39,8 +39,9 @@ def join_training(panel: DataFrame, vegetation: DataFrame, labels: DataFrame) ->
 
 def build_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Panel, vegetation, labels and the training table over one folder of raw tables."""
-    panel = feature_panel(*read_weather(spark, root))
-    centres = materialize(cell_centres(panel_cells(panel)))
+    weather = read_weather(spark, root)
+    panel = feature_panel(*weather)
+    centres = materialize(cell_centres(delivered_panel_cells(*weather)))
     stats = plot_statistics(read_raw(spark, root, "tree_measures"), read_raw(spark, root, "plot_sites"))
     vegetation = vegetation_table(stats, centres)
     labels = daily_labels(located_fires(read_raw(spark, root, "fire_alerts"),
@@ -178,7 +179,7 @@ def feature_finite_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = build_tables(spark, root)
-    return coverage(panel_cells(t["panel"]), t["labels"])
+    return coverage(delivered_panel_cells(*read_weather(spark, root)), t["labels"])
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from braise.operators.spatial import nearest_cell
 from braise.runtime import materialize
 from braise.plans.defaults import (CELL, SITE_COLUMNS, SPINE_FIRST_YEAR, SPINE_LAST_YEAR,
                                    TREE_STAT_COLUMNS, VEGETATION_COLUMNS, VEGETATION_PAYLOAD)
-from braise.plans.weather import feature_panel, panel_cells, read_weather
+from braise.plans.weather import delivered_panel_cells, read_weather
 from braise.sources.readers import read_raw
 from braise.sources.schemas import TREE_COLUMNS, TREE_HEALTH
 from braise.sources.sinks import sink_parquet
@@ -157,7 +157,7 @@ def measure_parse_audit(trees: DataFrame, cols=("V", "HTOT", "AGE", "C13", "CAMP
 
 def panel_centres(spark: SparkSession, root: str) -> DataFrame:
     """Lambert-93 centres of the cells of the weather panel, computed once per job."""
-    return materialize(cell_centres(panel_cells(feature_panel(*read_weather(spark, root)))))
+    return materialize(cell_centres(delivered_panel_cells(*read_weather(spark, root))))
 
 
 def plot_tree_statistics(spark: SparkSession, root: str) -> DataFrame:

@@ -79,6 +79,23 @@ def panel_cells(panel: DataFrame) -> DataFrame:
     return panel.select(*CELL).distinct()
 
 
+def delivered_panel_cells(hist: DataFrame, recent: DataFrame, start: int = PERIOD_START,
+                          end: int = PERIOD_END) -> DataFrame:
+    """The cells of :func:`feature_panel`, without building the panel.
+
+    A cell is in the panel when one of its cell-days in the period was
+    delivered in a single version, that is when the smallest and the largest
+    of its rows (as structs, NaN read as NULL) are equal.  Both steps are
+    aggregations whose partial step runs before the shuffle; no sort or
+    window is needed.
+    """
+    rows = extract_period(hist, recent, start, end)
+    version = F.struct(*[nan_to_null(c).alias(c) for c in WEATHER_MEASURES])
+    per_day = (rows.select(*WEATHER_KEYS, version.alias("__v")).groupBy(*WEATHER_KEYS)
+               .agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi")))
+    return per_day.where(F.col("__lo").eqNullSafe(F.col("__hi"))).select(*CELL).distinct()
+
+
 def rows_per_year(hist: DataFrame, recent: DataFrame) -> DataFrame:
     """Rows per year in each delivery and in total, repeats included."""
     h = hist.select((F.col("DATE") / 10000).cast("int").alias("year"), F.lit(1).alias("h"), F.lit(0).alias("r"))

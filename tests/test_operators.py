@@ -288,3 +288,27 @@ def test_table_summaries(spark):
     per = {r["LAMBY"]: r["missing"] for r in S.missing_report(both, ["v"], by=["LAMBY"]).collect()}
     assert per == {1: 2, 3: 0}
     assert [r["v"] for r in S.preview(both.where(F.col("v") > 0), 2, ["v"]).collect()] == [1.0, 2.0]
+
+
+def test_delivered_cells_equal_panel_cells(spark):
+    from braise.plans import weather
+    from braise.sources.schemas import WEATHER
+    nan = float("nan")
+
+    def row(x, date, t, ff=1.0):
+        values = [t, ff] + [0.0] * (len(WEATHER.fields) - 5)
+        return (x, 1, date, *values)
+
+    rows = [
+        row(1, 20200101, 5.0), row(1, 20200101, 6.0),          # only day conflicts: cell 1 is left out
+        row(2, 20200101, 5.0), row(2, 20200101, 5.0),          # exact copies: one version
+        row(3, 20200101, nan), row(3, 20200101, None),         # NaN reads as NULL: one version
+        row(4, 20200101, -0.0), row(4, 20200101, 0.0),         # signed zeros are equal
+        row(5, 20200101, 1.0, None), row(5, 20200102, 2.0),    # a NULL measure
+        row(6, 20140101, 1.0),                                 # outside the period
+    ]
+    hist = spark.createDataFrame(rows[:6], WEATHER)
+    recent = spark.createDataFrame(rows[6:], WEATHER)
+    want = sorted(tuple(r) for r in weather.panel_cells(weather.feature_panel(hist, recent)).collect())
+    got = sorted(tuple(r) for r in weather.delivered_panel_cells(hist, recent).collect())
+    assert got == want == [(2, 1), (3, 1), (4, 1), (5, 1)]
