@@ -18,7 +18,7 @@ from braise.plans.defaults import (CELL, PANEL_COLUMNS, SEASON_FIRST_MONTH, SEAS
 from braise.plans.fires import daily_labels, located_fires
 from braise.plans.vegetation import cell_centres, plot_statistics, vegetation_table
 from braise.plans.weather import delivered_panel_cells, feature_panel, read_weather
-from braise.runtime import materialize
+from braise.runtime import materialize, session_table
 from braise.sources.readers import read_raw, table_path
 from braise.sources.schemas import RAW_SCHEMAS
 from braise.sources.sinks import sink_parquet
@@ -152,8 +152,9 @@ def shapes(spark: SparkSession, root: str, names=tuple(RAW_SCHEMAS)) -> DataFram
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling table per cell-day, computed once and checkpointed for the steps that reuse it."""
-    return materialize(build_tables(spark, root)["training"], cut_lineage=True)
+    """The modelling table per cell-day, computed once per session and checkpointed for the steps that reuse it."""
+    return session_table(spark, "braise_training", root,
+                         lambda: materialize(build_tables(spark, root)["training"], cut_lineage=True))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:

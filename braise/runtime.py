@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +44,20 @@ def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
     if cut_lineage and ensure_checkpoint_dir(df.sparkSession):
         return out.checkpoint(eager=True)
     return out
+
+
+def session_table(spark: SparkSession, kind: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The ``kind`` table built from ``source``, built on first use and kept for the session.
+
+    The result is registered as a temporary view named from ``kind`` and a
+    hash of ``source``, so later jobs of the same session read it instead of
+    running its eager steps again; the view ends with the session.  Like
+    Spark's cache, the kept table does not see files added to ``source``
+    later in the session.
+    """
+    name = f"{kind}_{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    df = build()
+    df.createOrReplaceTempView(name)
+    return df
