@@ -312,3 +312,19 @@ def test_delivered_cells_equal_panel_cells(spark):
     want = sorted(tuple(r) for r in weather.panel_cells(weather.feature_panel(hist, recent)).collect())
     got = sorted(tuple(r) for r in weather.delivered_panel_cells(hist, recent).collect())
     assert got == want == [(2, 1), (3, 1), (4, 1), (5, 1)]
+
+
+def test_session_table_builds_once_per_source(spark):
+    from braise.runtime import session_table
+    calls = []
+
+    def build(v):
+        calls.append(v)
+        return spark.createDataFrame([(v,)], "v int")
+
+    first = session_table(spark, "braise_test", "/data/a", lambda: build(1))
+    again = session_table(spark, "braise_test", "/data/a", lambda: build(2))
+    other = session_table(spark, "braise_test", "/data/b", lambda: build(3))
+    assert calls == [1, 3]
+    assert [r["v"] for r in again.collect()] == [1] == [r["v"] for r in first.collect()]
+    assert [r["v"] for r in other.collect()] == [3]
