@@ -64,12 +64,12 @@ def _repeated_words(words: Column, runs: Column) -> Column:
 
 
 def quality_metrics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts and ratios that rules refer to, for every row of ``docs``.
+    """The counts and ratios that rules refer to, for every row of ``docs``, which itself is the struct ``document``.
 
     A null text has no words.  Ratios of a text without words are 0.
     """
     counted = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("words", split_words(F.col("text")))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != ""))
         .withColumn("runs", F.when(F.size("words") >= 3, F.sort_array(F.transform(
@@ -78,7 +78,7 @@ def quality_metrics(docs: DataFrame) -> DataFrame:
                                i.alias("at")))))
             .otherwise(F.array().cast("array<struct<hash: bigint, at: int>>")))
         .select(
-            "doc_id",
+            "document",
             F.size("words").cast("long").alias("n_words"),
             F.char_length(_without(F.col("text"), SPACES)).cast("long").alias("word_chars"),
             (F.char_length("text") - F.char_length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
@@ -112,7 +112,7 @@ def passes(rules: tuple[Rule, ...]) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50) -> DataFrame:
-    """The metrics of every document, ``base_failed`` and ``kept``.
+    """The struct ``document``, its metrics, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     A document fails the base rule with fewer than ``min_words`` words, or if
     more than half of them lie in repeated runs of three.  It is kept if it
@@ -125,4 +125,12 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: i
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality verdict on every document, with its metrics."""
-    return judge_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    judged = judge_quality(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    return judged.select("document.doc_id", *judged.drop("document").columns)
+
+
+def drop_low_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules, unchanged."""
+    # A filter would be pushed below the projections, which would work out each metric again for every use of it.
+    kept = judge_quality(docs, rules).select(F.explode(F.when(F.col("kept"), F.array("document"))).alias("document"))
+    return kept.select("document.*")

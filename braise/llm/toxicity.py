@@ -127,21 +127,43 @@ def fit_toxicity(texts: list[str], toxic: list[int], prior: float,
     return ToxicityModel(model.ordinary, model.toxic, tuple(weights), bias)
 
 
+class Scorer:
+    """Scores texts from 0 to 1 in one task."""
+
+    def __init__(self, model: ToxicityModel):
+        self._bias, self._weights = model.bias, np.array(model.weights)
+        self._savings = Savings(model) if model.weights else None
+
+    def __call__(self, text: str | None) -> float:
+        z = self._bias + (float(self._savings.features(text) @ self._weights) if self._savings is not None else 0.0)
+        return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every row of ``docs``; a null text scores as an empty one."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        savings = Savings(model) if model.toxic else None
+        score_of = Scorer(model)
         for batch in batches:
-            z = [model.bias + (float(savings.features(text.as_py()) @ np.array(model.weights)) if savings else 0.0)
-                 for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))), pa.float64())],
-                names=["doc_id", "score"])
+            scores = [score_of(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
+                                             names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, unchanged."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = Scorer(model)
+        for batch in batches:
+            yield batch.filter(pa.array([score(text.as_py()) < threshold for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the third of all documents, by a hash of the id, whose labels are never learned."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(True))
