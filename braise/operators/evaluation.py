@@ -96,7 +96,7 @@ def cumulative_counts(scores: DataFrame, label: str = "INCENDIE", score: str = "
            .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
     splits = per.agg(F.percentile_approx("threshold", [i / RANGES for i in range(1, RANGES)], 10_000)).first()[0]
     bounds = sorted(set(splits or []))
-    cuts = [-float("inf")] + bounds + [float("inf")]
+    cuts = [-float("inf")] + (bounds or [0.0]) + [float("inf")]
     ranged = Bucketizer(splits=cuts, inputCol="threshold", outputCol="__range", handleInvalid="keep").transform(per)
     # Highest scores first: the running sum inside a range plus the totals of all higher ranges.
     inside = Window.partitionBy("__range").orderBy(F.col("threshold").desc()).rowsBetween(
@@ -174,7 +174,10 @@ def score_histogram(scores: DataFrame, bins: int = 50, score: str = "fire_probab
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    b = F.least(F.floor((F.col(score) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    near = F.least(F.floor((F.col(score) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    # Rounding can put a score that equals an edge on its wrong side, so the edges themselves decide.
+    b = (F.when(F.col(score) < F.lit(lo) + (near - 1) * F.lit(width), near - 1)
+         .when((F.col(score) >= F.lit(lo) + near * F.lit(width)) & (near < bins), near + 1).otherwise(near))
     counts = scores.where(F.col(score).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(counts, "bin", "left")

@@ -56,10 +56,15 @@ def kth_values(df: DataFrame, cols: Sequence[str], ranks: dict[str, list[int]],
                     found[(c, k)] = lo
                     settled = True
                     break
-                stats = cand.agg(F.count_if(F.col("v") < lo).alias("lt"),
-                                 F.count_if(F.col("v").between(lo, hi)).alias("mid")).first()
-                below += stats["lt"]
-                step = F.col("v").between(lo, hi)
+                step = (F.col("v") > lo) & (F.col("v") < hi)
+                stats = cand.agg(F.count_if(F.col("v") < lo).alias("lt"), F.count_if(F.col("v") == lo).alias("lo"),
+                                 F.count_if(step).alias("mid")).first()
+                below += stats["lt"] + stats["lo"]
+                # The ends are settled here, so what is left always shrinks, however often they repeat.
+                if k <= below or k > below + stats["mid"]:
+                    found[(c, k)] = lo if k <= below else hi
+                    settled = True
+                    break
                 cond = step if cond is None else cond & step
                 cand = base.where(cond)
                 n = stats["mid"]

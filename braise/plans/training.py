@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from braise.plans.defaults import (CELL, PANEL_COLUMNS, SEASON_FIRST_MONTH, SEASON_LAST_MONTH,
                                    TRAINING_COLUMNS, VEGETATION_PAYLOAD)
-from braise.plans.fires import daily_labels, located_fires
+from braise.plans.fires import daily_labels, fire_labels, located_fires
 from braise.plans.vegetation import cell_centres, plot_statistics, vegetation_table
 from braise.plans.weather import delivered_panel_cells, feature_panel, read_weather
 from braise.runtime import materialize, session_table
@@ -179,8 +179,7 @@ def feature_finite_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
-    t = build_tables(spark, root)
-    return coverage(delivered_panel_cells(*read_weather(spark, root)), t["labels"])
+    return coverage(delivered_panel_cells(*read_weather(spark, root)), fire_labels(spark, root))
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:

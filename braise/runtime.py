@@ -46,16 +46,32 @@ def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
     return out
 
 
+def _status(spark: SparkSession, pattern: str) -> list:
+    """The files and folders that match ``pattern`` in the file system that Spark reads it from."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(at.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(at) or [])
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    return any(s.isFile() for s in _status(spark, path))
+
+
+def _contents(spark: SparkSession, source: str) -> str:
+    """Names, sizes and times of the tables below ``source`` and of their files."""
+    found = [s for depth in ("*", "*/*") for s in _status(spark, f"{source.rstrip('/')}/{depth}")]
+    return repr(sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found))
+
+
 def session_table(spark: SparkSession, kind: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The ``kind`` table built from ``source``, built on first use and kept for the session.
 
     The result is registered as a temporary view named from ``kind`` and a
-    hash of ``source``, so later jobs of the same session read it instead of
-    running its eager steps again; the view ends with the session.  Like
-    Spark's cache, the kept table does not see files added to ``source``
-    later in the session.
+    hash of ``source`` and its files, so later jobs of the same session read
+    it instead of running its eager steps again; the view ends with the
+    session.  When a file of ``source`` is added or changed, the next job
+    builds the table anew.
     """
-    name = f"{kind}_{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+    name = f"{kind}_{hashlib.sha1((source + _contents(spark, source)).encode()).hexdigest()[:16]}"
     if spark.catalog.tableExists(name):
         return spark.table(name)
     df = build()

@@ -31,7 +31,7 @@ from braise.plans.defaults import CELL, LABEL_COLUMNS, PANEL_COLUMNS
 from braise.plans.fires import daily_labels, located_fires
 from braise.plans.vegetation import panel_centres
 from braise.plans.weather import feature_panel
-from braise.runtime import checkpoint_dir
+from braise.runtime import checkpoint_dir, is_file
 from braise.sources.readers import read_raw, table_path
 from braise.sources.schemas import FIRE_COLUMNS, FIRES, WEATHER
 from braise.streaming.tables import DEFAULT_BUCKETS, AppendLog, KeyedTable, touched_buckets
@@ -63,9 +63,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    """Watch a folder of Parquet files; ``folder/name.parquet`` watches only that file's name in the folder."""
+    """Watch a folder of Parquet files.  If ``path`` is a single file, only its name is watched in its folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+    if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
