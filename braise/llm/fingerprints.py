@@ -19,8 +19,9 @@ BOUND = 2**59
 #: Texts that keep fewer hashes below the bound keep this many of their smallest, or all.
 LEAST = 32
 WIDTH = 5
-#: Documents that are brought into order together.
+#: Documents that are brought into order together, unless that made more groups than MOST_GROUPS.
 ORDER_GROUP = 2048
+MOST_GROUPS = 1_000_000
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -82,7 +83,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """
     ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
     low, high = ends["low"] or 0, ends["high"] or 0
-    width = max(1, -(-(high - low + 2) * ORDER_GROUP // max(1, ends["n"])))
+    together = max(ORDER_GROUP, -(-ends["n"] // MOST_GROUPS))
+    width = max(1, -(-(high - low + 2) * together // max(1, ends["n"])))
     placed = (docs.withColumn("_place", F.coalesce("doc_id", F.lit(low - 1)))
               .withColumn("_group", F.floor((F.col("_place") - (low - 1)) / width)))
     heads = placed.groupBy("_group").agg(F.max("_place").alias("_place"))
@@ -90,7 +92,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     above = F.lead("_group").over(Window.orderBy("_group"))
     lowest = F.min("_group").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, 0))
     heads = heads.select("_place", F.coalesce(above, lowest).alias("_ends"))
-    groups = (placed.join(heads, "_place", "left")
+    # At most MOST_GROUPS rows, so every task can hold them and the texts are moved once only.
+    groups = (placed.join(F.broadcast(heads), "_place", "left")
               .withColumn("_in", F.explode(F.array_compact(F.array(
                   F.struct(F.lit(0).alias("copy"), F.col("_group").alias("group")),
                   F.when(F.col("_ends").isNotNull(), F.struct(F.lit(1).alias("copy"), F.col("_ends").alias("group"))))))))
