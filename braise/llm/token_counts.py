@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from braise.llm.frequent_keys import with_value
 from braise.llm.storage import exists, new_folder
 from braise.llm.vocabularies import read_vocabulary, sentence_pieces
 
@@ -54,9 +55,8 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str) -> DataFrame:
     misses = (keyed.groupBy("content").agg(F.first("text").alias("text"))
               .join(_cached(spark, cache, tokenizer), "content", "left_anti"))
     misses.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    return (keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
-            .join(_cached(spark, cache, tokenizer), "content")
-            .select("doc_id", "n_bytes", "n_tokens"))
+    sizes = keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
+    return with_value(sizes, _cached(spark, cache, tokenizer), "content", "n_tokens").drop("content")
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 4096) -> DataFrame:

@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from braise.llm.frequent_keys import with_value
 from braise.llm.storage import new_folder, stored
 
 #: Marks the skippable frame that holds an archive's dictionary.
@@ -108,8 +109,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = pages.withColumn("content", F.unhex(F.sha1("html")))
-    responses = (keyed.groupBy("content").agg(F.max("page_id").alias("response")))
-    linked = keyed.join(responses, "content").drop("content")
+    responses = keyed.groupBy("content").agg(F.max("page_id").alias("response"))
+    linked = with_value(keyed, responses, "content", "response")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = fs.FileSystem.from_uri(folder)

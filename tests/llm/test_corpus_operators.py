@@ -13,6 +13,7 @@ import tiktoken
 from braise.llm import (byte_pairs, fingerprints, jaccard_join, packing, quality_rules, repeated_text, token_counts, toxicity,
                         training_order, warc)
 from braise.llm.components import connected_components
+from braise.llm.frequent_keys import with_value
 from braise.llm.suffix_arrays import suffix_array
 from braise.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
@@ -142,6 +143,14 @@ def test_token_counts_fill_and_reuse_the_cache(spark, docs, texts):
     assert stored == spark.read.parquet(cache).count() == len({t or "" for t in texts})
 
 
+def test_frequent_and_rare_keys_get_their_values(spark):
+    keys = [b"hot"] * 3000 + [b"%d" % i for i in range(1500)] + [b"lost", None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key binary").repartition(4)
+    values = spark.createDataFrame([(k, len(k)) for k in {*keys} - {None, b"lost"}] + [(b"unused", 0)], "key binary, size int")
+    found = {r["id"]: r["size"] for r in with_value(rows, values, "key", "size").collect()}
+    assert found == {i: None if k in (None, b"lost") else len(k) for i, k in enumerate(keys)}
+
+
 def test_shards_hold_every_token_in_permuted_order(spark, docs, texts):
     n = 1000
     assert sorted(training_order.permuted(np.arange(n), n, 3).tolist()) == list(range(n))
