@@ -21,6 +21,15 @@ def season_sample(training: DataFrame, ratio: int = NEGATIVE_RATIO, seed: int =
     return undersample(season(training), "INCENDIE", ROW_KEYS, ratio, seed).select(*TRAINING_COLUMNS)
 
 
+def sample_balance(training: DataFrame, sample: DataFrame) -> DataFrame:
+    """Rows, fires and other rows that ``sample`` has of every year with a fire season in ``training``."""
+    years = season(training).select("ANNEE").distinct()
+    counts = sample.groupBy("ANNEE").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.count_if(F.col("INCENDIE") == 1).alias("positives"))
+    out = years.join(counts, "ANNEE", "left").na.fill(0, ["rows", "positives"])
+    return out.withColumn("negatives", F.col("rows") - F.col("positives"))
+
+
 def split_balance(season_rows: DataFrame, train_last: int = TRAIN_LAST_YEAR, test_year: int = TEST_YEAR) -> DataFrame:
     """Rows and fires of the train years and the test year; both rows are always present."""
     split = (F.when(F.col("ANNEE") <= train_last, F.lit("train"))
@@ -71,6 +80,12 @@ def fire_season_sample(spark: SparkSession, root: str) -> DataFrame:
     return season_sample(training_table(spark, root))
 
 
+def fire_sample_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows and fires of each year the modelling sample holds."""
+    training = training_table(spark, root)
+    return sample_balance(training, season_sample(training))
+
+
 def temporal_split_balance(spark: SparkSession, root: str) -> DataFrame:
     return split_balance(season(training_table(spark, root)))
 

@@ -78,28 +78,24 @@ def scan_csv_preamble(spark: SparkSession, paths: str | Sequence[str], skip: int
                       schema: T.StructType | None = None) -> DataFrame:
     """Read delimited text whose header line follows ``skip`` banner lines.
 
-    The CSV reader has no option to skip leading lines.  The first
-    ``skip + 1`` lines of each file (banner and header) are fetched with a
-    bounded ``take`` per file; the files are then scanned as lines in
-    parallel, lines equal to a head line are dropped, and the rest is parsed
-    with ``from_csv``.  Column names come from the first file's header.
-    Records must not span lines, and no record may equal a head line.
+    The files are scanned as lines in parallel.  Lines are numbered in the
+    order in which a task reads them, so the first ``skip + 1`` lines of a
+    file follow its smallest number and are left out by position: an equal
+    line further down is a record.  Column names come from the first file's
+    header.  Records must not span lines.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     lines = spark.read.text(paths)
-    files = sorted(spark.read.text(paths).inputFiles())
+    files = sorted(lines.inputFiles())
     if not files:
         raise ValueError("no input files")
-    head_rows = []
-    for f in files:
-        head = [r["value"] for r in spark.read.text(f).take(skip + 1)]
-        head_rows.extend((f, v) for v in head)
-    header = [v for f, v in head_rows if f == files[0]][-1].lstrip("\ufeff")
-    names = [h.strip() for h in header.split(sep)]
     if schema is None:
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        header = spark.read.text(files[0]).take(skip + 1)[-1]["value"].lstrip("\ufeff")
+        schema = T.StructType([T.StructField(n.strip(), T.StringType()) for n in header.split(sep)])
     ddl = ", ".join(f"`{fl.name}` {fl.dataType.simpleString()}" for fl in schema.fields)
-    heads = spark.createDataFrame(sorted({v for _, v in head_rows}), "string").toDF("value")
-    body = lines.join(heads, ["value"], "left_anti")
+    numbered = lines.select("value", F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
+    tops = numbered.where(F.col("start") == 0).groupBy("file").agg(F.min("line").alias("top"))
+    body = numbered.join(tops, "file").where(~F.col("line").between(F.col("top"), F.col("top") + skip) & (F.trim("value") != ""))
     parsed = body.select(F.from_csv(F.col("value"), ddl, {"sep": sep}).alias("r"))
     return parsed.select("r.*")
