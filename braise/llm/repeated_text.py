@@ -5,7 +5,9 @@ Every string of ``LENGTH`` bytes is filed under the smallest hash among its
 its own.  Neighbouring strings of a document often share it and travel as one
 piece of text.  Files with a single piece hold no repeats, and pieces that
 are equal as a whole are kept once.  What is left goes into suffix arrays,
-where equal strings are neighbours.
+where equal strings are neighbours.  A file that is too large for one array,
+such as that of a phrase in thousands of different surroundings, is split
+down to its strings, which are counted by hash.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ LENGTH = 200
 GRAM = 64
 #: Bytes sorted in one suffix array, unless one file alone is larger.
 BLOCK = 1 << 20
-#: Pieces of one file that are sorted together; larger files are split by their strings' first bytes.
+#: Different pieces of one file, of up to 336 bytes each, that are sorted together; the strings of larger files are counted.
 FILE_PIECES = 2048
 
 
@@ -69,32 +71,46 @@ def _all_pieces(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "row long, file long, content long, first long, n long")
 
 
-def _split(pieces: DataFrame) -> DataFrame:
-    """The text of each piece, once for every part of its file that some of its strings belong to."""
+def _read_pieces(wanted: DataFrame, hashed: bool) -> DataFrame:
+    """The text of each of the ``pieces`` of the rows of ``wanted``, or the hashes of its strings."""
+    column, kind, arrow = ("hashes", "array<long>", pa.list_(pa.int64())) if hashed else ("piece", "binary", pa.binary())
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, text, wanted in zip(*(batch.column(c) for c in ("row", "text", "pieces"))):
+            for row, text, pieces in zip(*(batch.column(c) for c in ("row", "text", "pieces"))):
                 row, data = row.as_py(), text.as_py().encode()
-                for p in wanted.as_py():
+                for p in pieces.as_py():
                     piece = data[p["first"]:p["first"] + p["n"] + LENGTH - 1]
-                    for part in np.unique(_part(piece, p["n"], p["parts"])).tolist():
-                        rows.append((p["file"], part, p["parts"], row, p["first"], p["n"], p["once"], piece))
-            kinds = [pa.int64()] * 6 + [pa.bool_(), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * 8
+                    if hashed:
+                        at = np.arange(p["n"])
+                        piece = range_hashes(piece, at, at + LENGTH).view(np.int64)
+                    rows.append((p["file"], row, p["first"], p["n"], p["once"], piece))
+            kinds = [pa.int64()] * 4 + [pa.bool_(), arrow]
+            columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["file", "part", "parts", "row", "first", "n", "once", "piece"])
+                                             names=["file", "row", "first", "n", "once", column])
 
-    return pieces.mapInArrow(take, "file long, part long, parts long, row long, first long, n long, once boolean, piece binary")
+    return wanted.mapInArrow(take, f"file long, row long, first long, n long, once boolean, {column} {kind}")
 
 
-def _part(piece: bytes, n: int, parts: int) -> np.ndarray:
-    """The part of its file that each of the first ``n`` strings of ``piece`` belongs to."""
-    if parts == 1:
-        return np.zeros(n, np.int64)
-    at = np.arange(n)
-    return (range_hashes(piece, at, at + LENGTH) % np.uint64(parts)).astype(np.int64)
+def _counted_repeats(wanted: DataFrame) -> DataFrame:
+    """Ranges (row, start, end) around the repeated strings of each piece that occurs once as a whole.
+
+    Strings of one piece overlap, so the range from its first to its last
+    repeated string covers the same bytes as these strings do.
+    """
+
+    pieces = StoredTable(_read_pieces(wanted, hashed=True), "strings")
+    strings = pieces.rows.select("file", "row", "first", "once", F.posexplode("hashes").alias("at", "string"))
+    often = StoredTable(strings.groupBy("file", "string").count().where("count > 1").select("file", "string"), "often")
+    ranges = stored(strings.where("once").join(often.rows, ["file", "string"]).groupBy("row", "first")
+                    .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+                    .select("row", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + 1).alias("end")),
+                    "counted")
+    pieces.drop()
+    often.drop()
+    return ranges
 
 
 def _sorted_repeats(pieces: DataFrame) -> DataFrame:
@@ -102,7 +118,7 @@ def _sorted_repeats(pieces: DataFrame) -> DataFrame:
 
     def search(block: list[dict]) -> pa.RecordBatch:
         offsets = np.cumsum([0] + [len(p["piece"]) for p in block])
-        own = [np.flatnonzero(_part(p["piece"], p["n"], p["parts"]) == p["part"]) for p in block]
+        own = [np.arange(p["n"]) for p in block]
         starts = np.concatenate([at + o for at, o in zip(own, offsets)])
         repeated = repeated_starts(b"".join(p["piece"] for p in block), starts, LENGTH)
         row = np.repeat([p["row"] for p in block], [len(at) for at in own])
@@ -118,21 +134,21 @@ def _sorted_repeats(pieces: DataFrame) -> DataFrame:
         block, size, last = [], 0, None
         for batch in batches:
             for p in batch.to_pylist():
-                if size >= BLOCK and (p["file"], p["part"]) != last:
+                if size >= BLOCK and p["file"] != last:
                     yield search(block)
                     block, size = [], 0
-                last = p["file"], p["part"]
+                last = p["file"]
                 block.append(p)
                 size += len(p["piece"])
         if block:
             yield search(block)
 
-    return (pieces.repartition("file", "part").sortWithinPartitions("file", "part")
+    return (pieces.repartition("file").sortWithinPartitions("file")
             .mapInArrow(sort, "row long, start long, end long"))
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """Ranges (row, start, end) of the starts of all repeated strings in ``texts`` (row, text)."""
+    """Ranges (row, start, end) of string starts that cover all repeated strings in ``texts`` (row, text), and no other bytes."""
     files = (_all_pieces(texts).groupBy("file")
              .agg(F.count("*").alias("pieces"), F.min("content").alias("a"), F.max("content").alias("b"))
              .where("pieces > 1").select("file", (F.col("a") != F.col("b")).alias("mixed")))
@@ -140,18 +156,23 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     mixed = shared.rows.where("mixed")
     contents = StoredTable(mixed.groupBy("file", "content")
                            .agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "n")).alias("piece")), "contents")
-    sizes = contents.rows.groupBy("file").agg(F.ceil(F.count("*") / FILE_PIECES).alias("parts"))
-    wanted = (contents.rows.join(sizes, "file")
-              .groupBy(F.col("piece.row").alias("row"))
-              .agg(F.collect_list(F.struct("file", "parts", "piece.first", "piece.n", (F.col("copies") == 1).alias("once")))
-                   .alias("pieces")))
-    found = _sorted_repeats(_split(texts.join(wanted, "row").select("row", "text", "pieces")))
+    large = StoredTable(contents.rows.groupBy("file").count().where(F.col("count") > FILE_PIECES).select("file"), "large")
+
+    def wanted(pieces: DataFrame) -> DataFrame:
+        of_rows = (pieces.groupBy(F.col("piece.row").alias("row"))
+                   .agg(F.collect_list(F.struct("file", "piece.first", "piece.n", (F.col("copies") == 1).alias("once"))).alias("pieces")))
+        return texts.join(of_rows, "row").select("row", "text", "pieces")
+
+    found = _sorted_repeats(_read_pieces(wanted(contents.rows.join(large.rows, "file", "left_anti")), hashed=False))
+    if not large.rows.isEmpty():
+        found = found.union(_counted_repeats(wanted(contents.rows.join(large.rows, "file", "left_semi"))))
     copies = mixed.join(contents.rows.where("copies > 1").select("file", "content"), ["file", "content"])
     whole = shared.rows.where("not mixed").select("row", "first", "n").union(copies.select("row", "first", "n"))
     ranges = stored(whole.select("row", F.col("first").alias("start"), (F.col("first") + F.col("n")).alias("end")).union(found),
                     "repeats")
     shared.drop()
     contents.drop()
+    large.drop()
     return ranges
 
 

@@ -8,7 +8,7 @@ import numpy as np
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of ``symbols`` in order.
 
-    Symbols are whole numbers above 0, below 2^21.  Suffixes that start at two
+    Symbols are whole numbers above 0; they and the length are below 2^31.  Suffixes that start at two
     of every three positions are named by their first three symbols, and the
     names are sorted by recursion until all differ.  Their order then places
     the remaining suffixes.
@@ -20,7 +20,11 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     s[:n] = symbols
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sampled = np.concatenate([ones, twos])
-    triples = s[sampled] << 42 | s[sampled + 1] << 21 | s[sampled + 2]
+    width = int(s.max(initial=n + 5)).bit_length()
+    pairs = s[:-1] << width | s[1:]
+    if 3 * width > 63:  # a pair and a third number don't fit in 64 bits, but the pair's place among all pairs does
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs[sampled] << width | s[sampled + 2]
     order = np.argsort(triples, kind="stable")
     fresh = np.r_[True, np.diff(triples[order]) != 0]
     names = np.empty(len(sampled), np.int64)
@@ -32,10 +36,10 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     rank[sorted_sample] = np.arange(1, len(sampled) + 1)
 
     def by_one(at: np.ndarray) -> np.ndarray:
-        return s[at] << 32 | rank[at + 1]
+        return s[at] << width | rank[at + 1]
 
     def by_two(at: np.ndarray) -> np.ndarray:
-        return s[at] << 42 | s[at + 1] << 21 | rank[at + 2]
+        return pairs[at] << width | rank[at + 2]
 
     rest = np.arange(0, n, 3)
     rest = rest[np.argsort(by_one(rest), kind="stable")]

@@ -95,7 +95,33 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(symbols).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:].tolist())
 
 
-def test_repeated_text_matches_all_windows(docs, texts):
+def test_suffix_array_sorts_a_block_of_several_megabytes():
+    symbols = np.random.default_rng(2).integers(1, 3, 3_500_000)
+    order = suffix_array(symbols)
+    rank = np.zeros(len(symbols) + 1, np.int64)
+    rank[order] = np.arange(1, len(symbols) + 1)
+    assert len(np.unique(order)) == len(symbols)
+    assert (np.diff(symbols[order] * len(rank) + rank[order + 1]) > 0).all()
+
+
+def test_repeats_around_a_very_common_phrase_are_cut(spark):
+    """Made-up texts: one phrase in 14,000 different surroundings, and every hundredth text shares its first half with the next."""
+    rng = random.Random(6)
+    phrase = "".join(rng.choices("abcdefgh ", k=150))
+    sides = [["".join(rng.choices("abcdefgh ", k=100)) for _ in range(2)] for _ in range(14_000)]
+    for i in range(0, len(sides), 100):
+        sides[i + 1][0] = sides[i][0]
+    docs = spark.createDataFrame([(i, a + phrase + b) for i, (a, b) in enumerate(sides)], DOCS)
+    found = {r["document"]["doc_id"]: [tuple(s) for s in r["spans"]] for r in repeated_text.remove_repeats(docs).collect()}
+    for i in range(0, len(sides), 100):
+        same = next(k for k in range(100) if sides[i][1][k] != sides[i + 1][1][k])
+        assert found[i] == found[i + 1] == [(0, 250 + same)]
+    assert all(spans == [] for i, spans in found.items() if i % 100 > 1)
+
+
+@pytest.mark.parametrize("file_pieces", [repeated_text.FILE_PIECES, 1])
+def test_repeated_text_matches_all_windows(docs, texts, monkeypatch, file_pieces):
+    monkeypatch.setattr(repeated_text, "FILE_PIECES", file_pieces)
     data = [(t or "").encode() for t in texts]
     seen = {}
     for d, i in ((d, i) for d in range(len(data)) for i in range(len(data[d]) - 199)):
