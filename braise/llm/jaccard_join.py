@@ -115,7 +115,7 @@ def _plan(docs: DataFrame, percent: int) -> Plan:
 
 
 def _signatures(docs: DataFrame, plan: Plan) -> DataFrame:
-    """For every document the size and digest of its set, and the keys and parts under which it is looked up."""
+    """For every document the size and digest of its set, and the keys under which it is looked up, with the parts of each key's list."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,11 +127,11 @@ def _signatures(docs: DataFrame, plan: Plan) -> DataFrame:
             sizes, digests, keys, parts = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array([p.max(initial=1) for p in parts], pa.int64())],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "digest", "keys", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, keys array<long>, parts long")
+        sign, "doc_id long, n_shingles long, digest binary, keys array<long>, parts array<long>")
 
 
 def _pair_lists(entries: DataFrame, percent: int) -> DataFrame:
@@ -254,7 +254,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
               .select("doc_id", "first"))
     copies = StoredTable(copies, "copies")
     entries = (signed.rows.where("doc_id is not null").join(copies.rows, "doc_id", "left_anti")
-               .select("doc_id", F.col("n_shingles").alias("size"), "parts", F.explode("keys").alias("key"))
+               .select("doc_id", F.col("n_shingles").alias("size"), F.inline(F.arrays_zip("keys", "parts")).alias("key", "parts"))
                .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")))
     lists = StoredTable(_pair_lists(entries, percent), "pairs")
     pairs = lists.rows.where("b is not null and a != b").select("a", "b").distinct()

@@ -70,6 +70,19 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_duplicates_with_a_very_common_template_are_found(spark):
+    """Made-up texts: a template in 4,200 pages of their own, and 24 pairs of near copies that consist of it for the most part."""
+    rng = random.Random(7)
+    template = _words(rng, 89)
+    pages = [f"{template} {_words(rng, 60)}" for _ in range(4200)]
+    for _ in range(24):
+        first = f"{template} {_words(rng, 15)}"
+        pages += [first, f"{first} {_words(rng, 8)}"]
+    found = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(pages)), DOCS))
+    group = {r["doc_id"]: r["component_id"] for r in found.collect()}
+    assert [group[i] == group[i + 1] for i in range(4200, len(pages), 2)] == [True] * 24
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
