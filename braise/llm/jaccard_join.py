@@ -282,9 +282,19 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest id.
+    """``docs`` with one row of each group of near duplicates, that with the smallest id.
 
-    Rows that repeat an id with the same text count as copies; one of them stays.
+    Ids may repeat or be null; a null id comes last.  Texts without words
+    have no near duplicates, so of these only rows that repeat an id with the
+    same text are dropped.
     """
-    groups = similar_documents(docs, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    # Row numbers are written down, as they could differ if they were computed again.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("content"),
+                                  F.struct(*(docs[c] for c in docs.columns)).alias("document")), "numbered")
+    groups = similar_documents(numbered.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")), percent)
+    worded = F.col("n_shingles") > 0
+    first = (numbered.select("row", "content", F.col("document.doc_id").alias("id"))
+             .join(groups.withColumnRenamed("doc_id", "row"), "row")
+             .groupBy(worded, F.when(worded, F.col("component_id")).otherwise(F.col("content")))
+             .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
+    return numbered.join(first, "row", "left_semi").select("document.*")

@@ -83,6 +83,18 @@ def test_near_duplicates_with_a_very_common_template_are_found(spark):
     assert [group[i] == group[i + 1] for i in range(4200, len(pages), 2)] == [True] * 24
 
 
+def test_rows_with_null_and_repeated_ids_keep_one_text_each(spark):
+    """Made-up texts; each is longer than the strings that count as repeated."""
+    rng = random.Random(8)
+    a, b, c, d, e = (_words(rng, 80) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, e), (3, e), (5, e), (8, ""), (8, ""), (9, ""), (None, None)]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3))
+    expected = {(None, a), (None, b), (7, c), (7, d), (3, e), (8, ""), (9, "")}
+    for found, empty in ((kept, None), (repeated_text.without_repeats(kept), "")):
+        found = [tuple(r) for r in found.collect()]
+        assert len(found) == 8 and set(found) == expected | {(None, empty)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
