@@ -57,8 +57,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def _contents(spark: SparkSession, source: str) -> str:
-    """Names, sizes and times of the tables below ``source`` and of their files."""
-    found = [s for depth in ("*", "*/*") for s in _status(spark, f"{source.rstrip('/')}/{depth}")]
+    """Names, sizes and times of all files and folders below ``source``, at any depth."""
+    found, level = [], f"{source.rstrip('/')}/*"
+    while below := _status(spark, level):
+        found += below
+        level += "/*"
     return repr(sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found))
 
 

@@ -1,6 +1,7 @@
 """Inputs at the edge: heavy values, absent classes, tables stored as folders, files added later."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,16 @@ def test_stream_reads_a_table_stored_as_folder(spark, data_dir):
         assert spark.table(name).count() == alerts.count()
 
 
+def test_session_table_sees_a_file_added_to_a_nested_partition(spark):
+    top = tempfile.mkdtemp(prefix="braise-session-", dir="/tmp")
+    spark.range(3).selectExpr("id", "1 AS a", "2 AS b").coalesce(1).write.partitionBy("a", "b").parquet(f"{top}/t.parquet")
+    build = lambda: spark.read.parquet(f"{top}/t.parquet").agg(F.count("*").alias("n"))
+    assert session_table(spark, "braise_nested", top, build).first()["n"] == 3
+    [part] = Path(top).glob("t.parquet/a=1/b=2/*.parquet")
+    (part.parent / "added.parquet").write_bytes(part.read_bytes())
+    assert session_table(spark, "braise_nested", top, build).first()["n"] == 6
+
+
 def test_session_table_sees_a_file_added_to_its_source(spark):
     top = tempfile.mkdtemp(prefix="braise-session-", dir="/tmp")
     build = lambda: spark.read.parquet(f"{top}/t.parquet").agg(F.count("*").alias("n"))
