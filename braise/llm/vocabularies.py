@@ -29,7 +29,7 @@ def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(plain)]
@@ -46,7 +46,7 @@ def byte_level_encoding(tokenizer_json: bytes) -> tiktoken.Encoding:
     spec = json.loads(tokenizer_json)
     if spec["model"]["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"]:
         raise ValueError("the tokenizer file is not plain byte-level BPE")
-    letters = _byte_letters()
+    letters = byte_letters()
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     vocab = spec["model"]["vocab"]
     merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
