@@ -1,10 +1,11 @@
 """The modelling table: one row per weather cell-day with yearly vegetation and a 0/1 fire label.
 
-Plan shape: the panel keeps its partitioning by cell; the vegetation
-(cell-years) and the labels (cell-days with a fire) are small next to it, so
-adaptive execution broadcasts them once their measured size allows, and
-falls back to a sort-merge join otherwise.  The label join is a left join
-with ``coalesce(INCENDIE, 0)``: no row is added or lost.
+Plan shape: the vegetation and the labels are gathered to one row per cell,
+with an entry for each year and each fire day.  So both join the panel on the
+cell alone, by which the panel is partitioned already, and its rows are
+shuffled once in all.  Both are left joins on a unique cell: no row is added
+or lost.  The result is written by year, so later jobs read only the columns
+and years that they ask for.
 """
 
 from __future__ import annotations
@@ -18,38 +19,51 @@ from braise.plans.defaults import (CELL, PANEL_COLUMNS, SEASON_FIRST_MONTH, SEAS
 from braise.plans.fires import daily_labels, fire_labels, located_fires
 from braise.plans.vegetation import cell_centres, plot_statistics, vegetation_table
 from braise.plans.weather import delivered_panel_cells, feature_panel, read_weather
-from braise.runtime import materialize, session_table
-from braise.sources.readers import read_raw, table_path
-from braise.sources.schemas import RAW_SCHEMAS
+from braise.runtime import materialize, session_table, shared_folder
+from braise.sources.exports import read_export
+from braise.sources.readers import read_raw, scan_parquet, table_path
+from braise.sources.schemas import EXPORT_FORMATS, RAW_SCHEMAS
 from braise.sources.sinks import sink_parquet
 
-LABEL_KEYS = CELL + ["ANNEE", "MOIS", "JOUR"]
-
 
 def join_training(panel: DataFrame, vegetation: DataFrame, labels: DataFrame) -> DataFrame:
-    """Panel rows with the vegetation of their cell-year and the label of their cell-day."""
-    veg = vegetation.select(*CELL, "ANNEE", *VEGETATION_PAYLOAD)
-    lab = labels.select(*LABEL_KEYS, F.col("INCENDIE").alias("__label"))
-    out = (panel.select(*PANEL_COLUMNS)
-           .join(veg, CELL + ["ANNEE"], "left")
-           .join(lab, LABEL_KEYS, "left")
-           .withColumn("INCENDIE", F.coalesce(F.col("__label"), F.lit(0)).cast("int")))
-    return out.select(*TRAINING_COLUMNS)
-
+    """Panel rows with the vegetation of their cell-year and the label of their cell-day.
 
-def build_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Panel, vegetation, labels and the training table over one folder of raw tables."""
-    weather = read_weather(spark, root)
-    panel = feature_panel(*weather)
+    A cell has at most one entry for each year and each day of the panel.
+    """
+    surveys = vegetation.groupBy(*CELL).agg(F.map_from_entries(
+        F.collect_list(F.struct("ANNEE", F.struct(*VEGETATION_PAYLOAD)))).alias("__surveys"))
+    fire_days = labels.groupBy(*CELL).agg(F.collect_set(
+        F.col("ANNEE") * 10000 + F.col("MOIS") * 100 + F.col("JOUR")).alias("__fire_days"))
+    survey = F.try_element_at("__surveys", F.col("ANNEE"))
+    fire = F.coalesce(F.array_contains("__fire_days", F.col("DATE")), F.lit(False))
+    return (panel.select(*PANEL_COLUMNS).join(surveys, CELL, "left").join(fire_days, CELL, "left")
+            .select(*PANEL_COLUMNS, *(survey[c].alias(c) for c in VEGETATION_PAYLOAD), fire.cast("int").alias("INCENDIE")))
+
+
+def join_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Panel, vegetation, labels and the training table from the raw tables, given by name."""
+    weather = raw["weather_hist"], raw["weather_recent"]
     centres = materialize(cell_centres(delivered_panel_cells(*weather)))
-    stats = plot_statistics(read_raw(spark, root, "tree_measures"), read_raw(spark, root, "plot_sites"))
-    vegetation = vegetation_table(stats, centres)
-    labels = daily_labels(located_fires(read_raw(spark, root, "fire_alerts"),
-                                        read_raw(spark, root, "town_centres"), centres))
+    panel = feature_panel(*weather)
+    vegetation = vegetation_table(plot_statistics(raw["tree_measures"], raw["plot_sites"]), centres)
+    labels = daily_labels(located_fires(raw["fire_alerts"], raw["town_centres"], centres))
     return {"panel": panel, "vegetation": vegetation, "labels": labels,
             "training": join_training(panel, vegetation, labels)}
 
 
+def build_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Panel, vegetation, labels and the training table over one folder of raw tables."""
+    return join_tables({name: read_raw(spark, root, name) for name in RAW_SCHEMAS})
+
+
+def stored_by_year(training: DataFrame) -> DataFrame:
+    """The table written once to the shared folder, so that filters on years and choices of columns reach its files."""
+    folder = shared_folder(training.sparkSession, "training")
+    training.write.partitionBy("ANNEE").parquet(folder)
+    return training.sparkSession.read.schema(training.schema).parquet(folder).select(*training.columns)
+
+
 def season(df: DataFrame) -> DataFrame:
     return df.where(F.col("MOIS").between(SEASON_FIRST_MONTH, SEASON_LAST_MONTH))
 
@@ -152,9 +166,19 @@ def shapes(spark: SparkSession, root: str, names=tuple(RAW_SCHEMAS)) -> DataFram
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling table per cell-day, computed once per session and checkpointed for the steps that reuse it."""
-    return session_table(spark, "braise_training", root,
-                         lambda: materialize(build_tables(spark, root)["training"], cut_lineage=True))
+    """The modelling table per cell-day, built once per session and kept by year for the jobs that reuse it."""
+    return session_table(spark, "braise_training", root, lambda: stored_by_year(build_tables(spark, root)["training"]))
+
+
+def training_table_from_exports(spark: SparkSession, exports: str, towns: str) -> DataFrame:
+    """The modelling table from text exports, ``<exports>/<table>.csv`` each, and the Parquet table of town centres.
+
+    The fire export has three lines of its own above its header.  A missing export fails the job.
+    """
+    raw = {name: read_export(spark, f"{exports.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], **EXPORT_FORMATS.get(name, {}))
+           for name in RAW_SCHEMAS if name != "town_centres"}
+    raw["town_centres"] = scan_parquet(spark, towns, schema=RAW_SCHEMAS["town_centres"])
+    return stored_by_year(join_tables(raw)["training"])
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -17,6 +19,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def shared_folder(spark: SparkSession, kind: str) -> str:
+    """An unused path below the folder that the driver and every executor share.
+
+    Only a session in local mode, where all tasks run on one machine, may leave ``spark.checkpoint.dir`` unset.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+        base = tempfile.gettempdir()
+    return f"{base.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """Point the SparkContext at the configured checkpoint folder, if one is set."""
     folder = checkpoint_dir(spark)

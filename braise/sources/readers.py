@@ -1,4 +1,4 @@
-"""Scans of the raw inputs: Parquet tables and the CSV dialects of the exports."""
+"""Scans of the raw inputs stored as Parquet tables."""
 
 from __future__ import annotations
 
@@ -40,62 +40,3 @@ def scan_parquet_filtered(spark: SparkSession, path: str, predicate: Column,
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw input table by name with its declared schema."""
     return scan_parquet(spark, table_path(root, name), schema=RAW_SCHEMAS[name])
-
-
-def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sep: str = ";") -> DataFrame:
-    """Read delimited text with a header line and inferred column types."""
-    return spark.read.csv(paths, header=True, sep=sep, inferSchema=True)
-
-
-def null_tokens_to_null(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
-    """Turn placeholder tokens (such as ``NA``) into NULL in every text column."""
-    if not tokens:
-        return df
-    toks = [F.lit(t) for t in tokens]
-    return df.select(*[
-        F.when(F.col(f.name).isin(*toks), F.lit(None).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
-def scan_csv_strings(spark: SparkSession, paths: str | Sequence[str], sep: str = ";",
-                     null_tokens: Sequence[str] = ()) -> DataFrame:
-    """Read delimited text keeping every column as text, then map null tokens to NULL.
-
-    A UTF-8 byte-order mark at the start of a file is dropped by the reader.
-    """
-    df = spark.read.csv(paths, header=True, sep=sep, inferSchema=False)
-    return null_tokens_to_null(df, null_tokens)
-
-
-def scan_csv_bom(spark: SparkSession, paths: str | Sequence[str], sep: str = ";") -> DataFrame:
-    """Read UTF-8 delimited text that starts with a byte-order mark."""
-    return spark.read.csv(paths, header=True, sep=sep, encoding="UTF-8", inferSchema=False)
-
-
-def scan_csv_preamble(spark: SparkSession, paths: str | Sequence[str], skip: int = 3, sep: str = ";",
-                      schema: T.StructType | None = None) -> DataFrame:
-    """Read delimited text whose header line follows ``skip`` banner lines.
-
-    The files are scanned as lines in parallel.  Lines are numbered in the
-    order in which a task reads them, so the first ``skip + 1`` lines of a
-    file follow its smallest number and are left out by position: an equal
-    line further down is a record.  Column names come from the first file's
-    header.  Records must not span lines.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths)
-    files = sorted(lines.inputFiles())
-    if not files:
-        raise ValueError("no input files")
-    if schema is None:
-        header = spark.read.text(files[0]).take(skip + 1)[-1]["value"].lstrip("\ufeff")
-        schema = T.StructType([T.StructField(n.strip(), T.StringType()) for n in header.split(sep)])
-    ddl = ", ".join(f"`{fl.name}` {fl.dataType.simpleString()}" for fl in schema.fields)
-    numbered = lines.select("value", F.col("_metadata.file_path").alias("file"),
-                            F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
-    tops = numbered.where(F.col("start") == 0).groupBy("file").agg(F.min("line").alias("top"))
-    body = numbered.join(tops, "file").where(~F.col("line").between(F.col("top"), F.col("top") + skip) & (F.trim("value") != ""))
-    parsed = body.select(F.from_csv(F.col("value"), ddl, {"sep": sep}).alias("r"))
-    return parsed.select("r.*")

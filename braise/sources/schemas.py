@@ -50,3 +50,9 @@ RAW_SCHEMAS = {
     "town_centres": TOWNS,
     "fire_alerts": FIRES,
 }
+
+#: Where a text export differs from a header with the table's own column names.
+EXPORT_FORMATS = {
+    "fire_alerts": {"banner": 3, "names": ["Numéro", "Département", "Code INSEE", "Date de première alerte",
+                                           "Surface parcourue (m2)"]},
+}

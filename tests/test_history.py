@@ -1,15 +1,12 @@
-"""Dry spells, earlier fires, sample balance and files with banner lines, on small made-up rows."""
+"""Dry spells, earlier fires and sample balance, on small made-up rows."""
 
 import random
-import tempfile
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 
 from braise.plans.history import dry_spells, fire_recurrence
 from braise.plans.modelling import sample_balance
-from braise.sources.readers import scan_csv_preamble
 
 CELLS = [(80, 80), (160, 80), (160, 160), (400, 80)]
 
@@ -66,14 +63,3 @@ def test_sample_balance_lists_years_without_a_row(spark):
     training = spark.createDataFrame([(2020, 7, 1), (2020, 7, 0), (2021, 6, 0), (2022, 1, 1)], "ANNEE int, MOIS int, INCENDIE int")
     found = sample_balance(training, training.where("ANNEE = 2020")).collect()
     assert {tuple(r) for r in found} == {(2020, 2, 1, 1), (2021, 0, 0, 0)}
-
-
-def test_only_lines_at_the_top_of_a_file_are_skipped(spark):
-    folder = Path(tempfile.mkdtemp(prefix="braise-csv-", dir="/tmp"))
-    for name, rows in (("a", ["1;x", "export;", "code;name"]), ("b", ["2;y", "other;"])):
-        top = ["export;" if name == "a" else "other;", "", "code;name"]
-        (folder / f"{name}.csv").write_text("\n".join(top + rows) + "\n")
-    found = scan_csv_preamble(spark, str(folder), skip=2)
-    assert found.columns == ["code", "name"]
-    assert sorted((r["code"], r["name"]) for r in found.collect()) == [
-        ("1", "x"), ("2", "y"), ("code", "name"), ("export", None), ("other", None)]
