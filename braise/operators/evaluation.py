@@ -11,6 +11,8 @@ global ``lag`` is needed either.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,30 +88,32 @@ def classification_report(pred: DataFrame, actual: str = "INCENDIE", predicted:
     )).alias("r")).select("r.*")
 
 
-def cumulative_counts(scores: DataFrame, label: str = "INCENDIE", score: str = "fire_probability") -> DataFrame:
+def cumulative_counts(scores: DataFrame, label: str = "INCENDIE", score: str = "fire_probability",
+                      by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score: its positives and negatives, and the totals at or above it.
 
-    Also carries the overall totals ``P`` and ``N``.
+    Also carries the overall totals ``P`` and ``N``.  With ``by``, every group
+    (there are few, such as years) has counts and totals of its own.
     """
     per = (scores.where(F.col(score).isNotNull())
-           .groupBy(F.col(score).cast("double").alias("threshold"))
+           .groupBy(*by, F.col(score).cast("double").alias("threshold"))
            .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
     splits = per.agg(F.percentile_approx("threshold", [i / RANGES for i in range(1, RANGES)], 10_000)).first()[0]
     bounds = sorted(set(splits or []))
     cuts = [-float("inf")] + (bounds or [0.0]) + [float("inf")]
     ranged = Bucketizer(splits=cuts, inputCol="threshold", outputCol="__range", handleInvalid="keep").transform(per)
     # Highest scores first: the running sum inside a range plus the totals of all higher ranges.
-    inside = Window.partitionBy("__range").orderBy(F.col("threshold").desc()).rowsBetween(
+    inside = Window.partitionBy(*by, "__range").orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumns({"__tp": F.sum("pos").over(inside), "__fp": F.sum("neg").over(inside)})
-    totals = ranged.groupBy("__range").agg(F.sum("pos").alias("__rp"), F.sum("neg").alias("__rn"))
-    higher = Window.orderBy(F.col("__range").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__range", F.coalesce(F.sum("__rp").over(higher), F.lit(0)).alias("__op"),
+    totals = ranged.groupBy(*by, "__range").agg(F.sum("pos").alias("__rp"), F.sum("neg").alias("__rn"))
+    higher = Window.partitionBy(*by).orderBy(F.col("__range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "__range", F.coalesce(F.sum("__rp").over(higher), F.lit(0)).alias("__op"),
                             F.coalesce(F.sum("__rn").over(higher), F.lit(0)).alias("__on"),
-                            F.sum("__rp").over(Window.partitionBy()).alias("P"),
-                            F.sum("__rn").over(Window.partitionBy()).alias("N"))
-    out = ranged.join(F.broadcast(offsets), "__range")
-    return out.select("threshold", "pos", "neg", (F.col("__tp") + F.col("__op")).cast("long").alias("tp"),
+                            F.sum("__rp").over(Window.partitionBy(*by)).alias("P"),
+                            F.sum("__rn").over(Window.partitionBy(*by)).alias("N"))
+    out = ranged.join(F.broadcast(offsets), [*by, "__range"])
+    return out.select(*by, "threshold", "pos", "neg", (F.col("__tp") + F.col("__op")).cast("long").alias("tp"),
                       (F.col("__fp") + F.col("__on")).cast("long").alias("fp"),
                       F.col("P").cast("long"), F.col("N").cast("long"))
 

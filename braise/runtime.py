@@ -19,8 +19,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def shared_folder(spark: SparkSession, kind: str) -> str:
-    """An unused path below the folder that the driver and every executor share.
+def shared_base(spark: SparkSession) -> str:
+    """The folder that the driver and every executor share.
 
     Only a session in local mode, where all tasks run on one machine, may leave ``spark.checkpoint.dir`` unset.
     """
@@ -29,7 +29,12 @@ def shared_folder(spark: SparkSession, kind: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         base = tempfile.gettempdir()
-    return f"{base.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
+
+
+def shared_folder(spark: SparkSession, kind: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_base(spark)}/{kind}-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -80,6 +85,11 @@ def _contents(spark: SparkSession, source: str) -> str:
     return repr(sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found))
 
 
+def source_digest(spark: SparkSession, source: str) -> str:
+    """A name for ``source`` that changes when one of its files does."""
+    return hashlib.sha1((source + _contents(spark, source)).encode()).hexdigest()[:16]
+
+
 def session_table(spark: SparkSession, kind: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The ``kind`` table built from ``source``, built on first use and kept for the session.
 
@@ -89,7 +99,7 @@ def session_table(spark: SparkSession, kind: str, source: str, build: Callable[[
     session.  When a file of ``source`` is added or changed, the next job
     builds the table anew.
     """
-    name = f"{kind}_{hashlib.sha1((source + _contents(spark, source)).encode()).hexdigest()[:16]}"
+    name = f"{kind}_{source_digest(spark, source)}"
     if spark.catalog.tableExists(name):
         return spark.table(name)
     df = build()
