@@ -11,7 +11,8 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -31,7 +32,7 @@ RUN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
 #: ... and these into words of letters, of digits and of other characters.
 WORD = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++|[^\p{L}\p{N}]++"
 #: Runs and words whose ids a worker remembers, and the longest of them, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 REMEMBERED_LENGTH = 40
 
 
@@ -54,8 +55,8 @@ class MergeQueue:
         self.runs, self.words = re.compile(RUN), regex.compile(WORD)
         self.known_runs, self.known_words = lru_cache(REMEMBERED)(self._split_run), lru_cache(REMEMBERED)(self.merge)
 
-    def merge(self, word: str) -> tuple[int, ...]:
-        """The token ids of one word.
+    def merge(self, word: str) -> bytes:
+        """The token ids of one word, packed as little-endian 32-bit integers.
 
         ``rank_at`` holds the current rank of the pair that starts at each
         symbol.  A queue entry with another rank is stale and skipped.
@@ -84,26 +85,25 @@ class MergeQueue:
                 rank_at[left] = new = ranks((ids[left], ids[at]))
                 if new is not None:
                     heapq.heappush(queue, new * size + left)
-        return tuple([i for i in ids if i is not None])
+        left = [i for i in ids if i is not None]
+        return struct.pack(f"<{len(left)}I", *left)
 
-    def _split_run(self, run: str) -> tuple[int, ...]:
+    def _split_run(self, run: str) -> bytes:
         merge = self.known_words if len(run) <= REMEMBERED_LENGTH else self.merge
-        return tuple(chain.from_iterable(map(merge, self.words.findall(run))))
+        return b"".join(map(merge, self.words.findall(run)))
 
-    def _run_ids(self, run: str) -> tuple[int, ...]:
+    def _run_ids(self, run: str) -> bytes:
         return self.known_runs(run) if len(run) <= REMEMBERED_LENGTH else self._split_run(run)
 
-    def encode(self, text: str) -> Iterator[int]:
-        """The token ids of ``text``; special strings inside it become their own ids."""
-        for part in self.specials.split(text) if self.specials else [text]:
-            if part in self.special:
-                yield self.special[part]
-            else:
-                yield from chain.from_iterable(map(self._run_ids, self.runs.findall(part)))
+    def encode(self, text: str) -> bytes:
+        """The packed token ids of ``text``; special strings inside it become their own ids."""
+        return b"".join(
+            struct.pack("<I", self.special[part]) if part in self.special else b"".join(map(self._run_ids, self.runs.findall(part)))
+            for part in (self.specials.split(text) if self.specials else [text]))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.strings.__getitem__, ids)).decode(errors="replace")
+    def decode(self, ids: bytes) -> str:
+        """The text of packed token ids; bytes that are not UTF-8 become replacement characters."""
+        return b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -111,20 +111,25 @@ def merge_queue(tokenizer_json: bytes) -> MergeQueue:
     return MergeQueue(tokenizer_json)
 
 
-def encode_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: bytes, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs``: its text's token ids as little-endian 32-bit integers.
 
     A null text is empty and has no ids.  Repeated rows are encoded each;
-    other columns are ignored, and an empty table gives an empty one.
+    other columns are ignored, and an empty table gives an empty one.  With
+    ``decoded``, the ids are decoded again at once, as column ``text``.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queue = merge_queue(tokenizer)
         for batch in batches:
-            ids = [np.fromiter(queue.encode(text.as_py() or ""), "<u4").tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = [queue.encode(text.as_py() or "") for text in batch.column("text")]
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["text"] = pa.array(map(queue.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(encode, f"{schema}, text string" if decoded else schema)
 
 
 def decode_ids(ids: Column, tokenizer: bytes) -> Column:
@@ -133,7 +138,7 @@ def decode_ids(ids: Column, tokenizer: bytes) -> Column:
     @F.pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:
         queue = merge_queue(tokenizer)
-        return packed.map(lambda ids: queue.decode(np.frombuffer(ids or b"", "<u4").tolist()))
+        return packed.map(lambda ids: queue.decode(ids or b""))
 
     return decode(ids)
 
@@ -141,7 +146,6 @@ def decode_ids(ids: Column, tokenizer: bytes) -> Column:
 def round_trip_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of the ids and of the decoded text."""
     tokenizer = read_vocabulary("byte_bpe_50k.json")
-    encoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
+    encoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer, decoded=True)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decode_ids(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
