@@ -16,7 +16,9 @@ bucketed equi-join:
   round is exact for all remaining points.
 
 Only distinct coordinate pairs are searched, and in practice almost all are
-settled in the first round.  Later rounds only see the few far points.
+settled in the first round.  Later rounds only see the few far points.  Each
+round is written before the next one starts, so plans stay short and nothing
+is left in memory.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from braise.runtime import materialize
+from braise.runtime import written
 
 
 def _neighbour_cells(cells: DataFrame, cx: str, cy: str, size: float) -> DataFrame:
@@ -65,8 +67,8 @@ def nearest_cell(points: DataFrame, cells: DataFrame, x: str, y: str, keys: Sequ
         F.col("__cx").isNotNull() & F.col("__cy").isNotNull())
     located = (F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(F.col(x)) & ~F.isnan(F.col(y)))
     # The points are read three times (extent, search, join back), so they are computed once.
-    points = materialize(points)
-    coords = points.where(located).select(F.col(x).alias("__px"), F.col(y).alias("__py")).distinct()
+    points = written(points, "points")
+    coords = written(points.where(located).select(F.col(x).alias("__px"), F.col(y).alias("__py")).distinct(), "places")
 
     both = (coords.select(F.lit(True).alias("pt"), F.col("__px").alias("a"), F.col("__py").alias("b"))
             .unionByName(cells.select(F.lit(False).alias("pt"), F.col("__cx").alias("a"), F.col("__cy").alias("b"))))
@@ -80,7 +82,7 @@ def nearest_cell(points: DataFrame, cells: DataFrame, x: str, y: str, keys: Sequ
     pending = coords
     parts = []
     while True:
-        best = materialize(_round(pending, cells, "__px", "__py", "__cx", "__cy", keys, size))
+        best = written(_round(pending, cells, "__px", "__py", "__cx", "__cy", keys, size), "nearest")
         if size >= span:
             # The neighbourhood now holds every cell, so every remaining point is exact.
             parts.append(best)

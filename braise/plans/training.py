@@ -19,7 +19,7 @@ from braise.plans.defaults import (CELL, PANEL_COLUMNS, SEASON_FIRST_MONTH, SEAS
 from braise.plans.fires import daily_labels, fire_labels, located_fires
 from braise.plans.vegetation import cell_centres, plot_statistics, vegetation_table
 from braise.plans.weather import delivered_panel_cells, feature_panel, read_weather
-from braise.runtime import materialize, session_table, shared_folder
+from braise.runtime import session_table, written
 from braise.sources.exports import read_export
 from braise.sources.readers import read_raw, scan_parquet, table_path
 from braise.sources.schemas import EXPORT_FORMATS, RAW_SCHEMAS
@@ -44,10 +44,10 @@ def join_training(panel: DataFrame, vegetation: DataFrame, labels: DataFrame) ->
 def join_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Panel, vegetation, labels and the training table from the raw tables, given by name."""
     weather = raw["weather_hist"], raw["weather_recent"]
-    centres = materialize(cell_centres(delivered_panel_cells(*weather)))
+    centres = written(cell_centres(delivered_panel_cells(*weather)), "cells")
     panel = feature_panel(*weather)
-    vegetation = vegetation_table(plot_statistics(raw["tree_measures"], raw["plot_sites"]), centres)
-    labels = daily_labels(located_fires(raw["fire_alerts"], raw["town_centres"], centres))
+    vegetation = written(vegetation_table(plot_statistics(raw["tree_measures"], raw["plot_sites"]), centres), "vegetation")
+    labels = written(daily_labels(located_fires(raw["fire_alerts"], raw["town_centres"], centres)), "labels")
     return {"panel": panel, "vegetation": vegetation, "labels": labels,
             "training": join_training(panel, vegetation, labels)}
 
@@ -59,9 +59,7 @@ def build_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def stored_by_year(training: DataFrame) -> DataFrame:
     """The table written once to the shared folder, so that filters on years and choices of columns reach its files."""
-    folder = shared_folder(training.sparkSession, "training")
-    training.write.partitionBy("ANNEE").parquet(folder)
-    return training.sparkSession.read.schema(training.schema).parquet(folder).select(*training.columns)
+    return written(training, "training", partition_by=["ANNEE"])
 
 
 def season(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from braise.functions.text import (digits_number, is_plain_decimal, parse_plain_
                                    strip_ws)
 from braise.operators.asof import asof_backward, year_spine
 from braise.operators.spatial import nearest_cell
-from braise.runtime import materialize
+from braise.runtime import written
 from braise.plans.defaults import (CELL, SITE_COLUMNS, SPINE_FIRST_YEAR, SPINE_LAST_YEAR,
                                    TREE_STAT_COLUMNS, VEGETATION_COLUMNS, VEGETATION_PAYLOAD)
 from braise.plans.weather import delivered_panel_cells, read_weather
@@ -157,7 +157,7 @@ def measure_parse_audit(trees: DataFrame, cols=("V", "HTOT", "AGE", "C13", "CAMP
 
 def panel_centres(spark: SparkSession, root: str) -> DataFrame:
     """Lambert-93 centres of the cells of the weather panel, computed once per job."""
-    return materialize(cell_centres(delivered_panel_cells(*read_weather(spark, root))))
+    return written(cell_centres(delivered_panel_cells(*read_weather(spark, root))), "cells")
 
 
 def plot_tree_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +192,7 @@ def vegetation_survey_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_centres_l93(spark: SparkSession, root: str) -> DataFrame:
     """Lambert-93 centre of every weather cell of both deliveries."""
-    return materialize(cell_centres(weather_cells(*read_weather(spark, root))))
+    return written(cell_centres(weather_cells(*read_weather(spark, root))), "cells")
 
 
 def plot_nearest_cell(spark: SparkSession, root: str) -> DataFrame:

@@ -84,16 +84,19 @@ def delivered_panel_cells(hist: DataFrame, recent: DataFrame, start: int = PERIO
     """The cells of :func:`feature_panel`, without building the panel.
 
     A cell is in the panel when one of its cell-days in the period was
-    delivered in a single version, that is when the smallest and the largest
-    of its rows (as structs, NaN read as NULL) are equal.  Both steps are
-    aggregations whose partial step runs before the shuffle; no sort or
-    window is needed.
+    delivered in a single version: every measure is missing in all of its rows
+    (NaN counts as missing) or has one value in all of them.  These are plain
+    counts and extremes, which need no sort and combine before the shuffle.
     """
     rows = extract_period(hist, recent, start, end)
-    version = F.struct(*[nan_to_null(c).alias(c) for c in WEATHER_MEASURES])
-    per_day = (rows.select(*WEATHER_KEYS, version.alias("__v")).groupBy(*WEATHER_KEYS)
-               .agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi")))
-    return per_day.where(F.col("__lo").eqNullSafe(F.col("__hi"))).select(*CELL).distinct()
+    rows = rows.select(*WEATHER_KEYS, *(nan_to_null(c).alias(c) for c in WEATHER_MEASURES))
+    extremes = [f(c).alias(f"{c}_{f.__name__}") for c in WEATHER_MEASURES for f in (F.count, F.min, F.max)]
+    one_version = F.lit(True)
+    for c in WEATHER_MEASURES:
+        present = (F.col(f"{c}_count") == F.col("rows")) & (F.col(f"{c}_min") == F.col(f"{c}_max"))
+        one_version &= (F.col(f"{c}_count") == 0) | present
+    per_day = rows.groupBy(*WEATHER_KEYS).agg(F.count(F.lit(1)).alias("rows"), *extremes)
+    return per_day.where(one_version).select(*CELL).distinct()
 
 
 def rows_per_year(hist: DataFrame, recent: DataFrame) -> DataFrame:

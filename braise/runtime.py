@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,16 @@ def shared_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_base(spark)}/{kind}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written once to the shared folder and read back, which ends its lineage.
+
+    Lost executors cost nothing that is written, and the plans of later steps start from a plain scan.
+    """
+    folder = shared_folder(df.sparkSession, kind)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """Point the SparkContext at the configured checkpoint folder, if one is set."""
     folder = checkpoint_dir(spark)

@@ -328,3 +328,21 @@ def test_session_table_builds_once_per_source(spark):
     assert calls == [1, 3]
     assert [r["v"] for r in again.collect()] == [1] == [r["v"] for r in first.collect()]
     assert [r["v"] for r in other.collect()] == [3]
+
+
+def test_training_rows_take_their_cell_years_survey_and_their_days_fire(spark):
+    from pyspark.sql import functions as F
+
+    from braise.plans.defaults import PANEL_COLUMNS, VEGETATION_PAYLOAD
+    from braise.plans.training import join_training
+
+    days = [(80, 80, 20160701), (80, 80, 20160702), (80, 80, 20170701), (160, 80, 20160701), (240, 80, 20160701)]
+    panel = spark.createDataFrame(days, "LAMBX int, LAMBY int, DATE int").withColumn("ANNEE", (F.col("DATE") / 10000).cast("int"))
+    panel = panel.withColumns({c: F.lit(1.5) for c in PANEL_COLUMNS if c not in panel.columns})
+    surveys = spark.createDataFrame([(80, 80, 2016, "a"), (80, 80, 2017, None), (160, 80, 2017, "b")], "LAMBX int, LAMBY int, ANNEE int, IDP string")
+    surveys = surveys.withColumns({c: F.lit(2.5) for c in VEGETATION_PAYLOAD if c != "IDP"})
+    fires = spark.createDataFrame([(80, 80, 2016, 7, 2), (160, 80, 2016, 7, 1), (400, 80, 2016, 7, 1)],
+                                  "LAMBX int, LAMBY int, ANNEE int, MOIS int, JOUR int")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in join_training(panel, surveys, fires)
+             .select("LAMBX", "LAMBY", "DATE", "IDP", "age_moyen", "INCENDIE").collect()}
+    assert found == dict(zip(days, [("a", 2.5, 0), ("a", 2.5, 1), (None, 2.5, 0), (None, None, 1), (None, None, 0)]))
