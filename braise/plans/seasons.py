@@ -12,7 +12,7 @@ import hashlib
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from braise.operators.evaluation import apply_threshold, cumulative_counts
@@ -108,12 +108,21 @@ def fit_seasons(rows: DataFrame, summaries: list[dict], seasons: list[int]) -> d
                            fitted[s][:-1].tolist(), float(fitted[s][-1])) for s, m in models.items()}
 
 
-def fire_probability(model: SeasonModel) -> Column:
-    """The model's probability of a fire on a row of raw inputs; a missing input takes the model's median."""
-    z = F.lit(model.intercept)
-    for name, fill, mean, scale, slope in zip(model.features, model.medians, model.means, model.scales, model.coefficients):
-        z += (F.coalesce(F.col(name).cast("double"), F.lit(fill)) - mean) / scale * slope
-    return 1 / (1 + F.exp(-z))
+def model_rows(spark: SparkSession, models: list[SeasonModel]) -> DataFrame:
+    return spark.createDataFrame([tuple(asdict(m).values()) for m in models], MODEL_SCHEMA)
+
+
+def fire_probability(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``rows`` with the ``fire_probability`` that the model of their ``ANNEE`` gives, null where there is none.
+
+    A missing input takes the model's median.  There is one small row for each season, so ``models`` is broadcast.
+    """
+    z = F.col("intercept")
+    for i, name in enumerate(LOGISTIC_FEATURES):
+        value = F.coalesce(F.col(name).cast("double"), F.col("medians")[i])
+        z += (value - F.col("means")[i]) / F.col("scales")[i] * F.col("coefficients")[i]
+    joined = rows.join(F.broadcast(models), F.col("ANNEE") == F.col("season"), "left")
+    return joined.select(*rows.columns, (1 / (1 + F.exp(-z))).alias("fire_probability"))
 
 
 def backtest(training: DataFrame) -> DataFrame:
@@ -126,10 +135,8 @@ def backtest(training: DataFrame) -> DataFrame:
               for i, y in enumerate(summaries)][1:]
     report = training.sparkSession.createDataFrame(
         counts, "test_year int, train_rows long, train_fires long, test_rows long, test_fires long")
-    score = F.lit(None).cast("double")
-    for s, model in models.items():
-        score = F.when(F.col("ANNEE") == s, fire_probability(model)).otherwise(score)
-    scored = rows.select(F.col("ANNEE").alias("test_year"), LABEL, score.alias("fire_probability"))
+    scored = fire_probability(rows, model_rows(training.sparkSession, list(models.values()))).select(
+        F.col("ANNEE").alias("test_year"), LABEL, "fire_probability")
     steps = cumulative_counts(scored, by=["test_year"])
     fires, others, hit = F.col("pos"), F.col("neg"), F.col("threshold") >= THRESHOLD
     caught = F.sum(F.when(hit, fires).otherwise(0))
@@ -143,7 +150,7 @@ def backtest(training: DataFrame) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: SeasonModel, path: str) -> None:
-    sink_parquet(spark.createDataFrame([tuple(asdict(model).values())], MODEL_SCHEMA).coalesce(1), path)
+    sink_parquet(model_rows(spark, [model]).coalesce(1), path)
 
 
 def load_model(spark: SparkSession, path: str) -> SeasonModel:
@@ -152,10 +159,10 @@ def load_model(spark: SparkSession, path: str) -> SeasonModel:
 
 
 def forecast(model: SeasonModel, panel: DataFrame, vegetation: DataFrame) -> DataFrame:
-    """The chance of a fire on every complete row of ``panel``, whose cells may lack a survey."""
+    """The chance of a fire on every complete row of ``panel``, which holds the model's season; cells may lack a survey."""
     surveys = vegetation.select(*CELL, "ANNEE", *VEGETATION_INPUTS)
     rows = panel.dropna(subset=WEATHER_INPUTS).join(surveys, CELL + ["ANNEE"], "left")
-    scored = apply_threshold(rows.withColumn("fire_probability", fire_probability(model)), THRESHOLD)
+    scored = apply_threshold(fire_probability(rows, model_rows(panel.sparkSession, [model])), THRESHOLD)
     return scored.select("DATE", *CELL, "fire_probability", "predicted_fire")
 
 

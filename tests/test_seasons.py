@@ -90,7 +90,7 @@ def test_saved_model_gives_the_same_forecast(spark):
         seasons.load_model(spark, path)
     seasons.save_model(spark, model, path)
     assert seasons.load_model(spark, path) == model
-    panel = spark.createDataFrame([(1, 1, 20200701, *r) for r in _rows(2)[:50]], "LAMBX int, LAMBY int, DATE int, " + SCHEMA).drop(*VEGETATION_INPUTS)
+    panel = spark.createDataFrame([(1, 1, 20200701, 2020, *r[1:]) for r in _rows(2)[:50]], "LAMBX int, LAMBY int, DATE int, " + SCHEMA).drop(*VEGETATION_INPUTS)
     none = spark.createDataFrame([], "LAMBX int, LAMBY int, ANNEE int, " + ", ".join(f"{c} double" for c in VEGETATION_INPUTS))
     scores = seasons.forecast(model, panel, none).collect()
     assert len(scores) == 48 and all(0 <= r["fire_probability"] <= 1 for r in scores)
