@@ -1,88 +1,122 @@
 """Byte-level BPE with Spark's higher-order functions.
 
-Each task lists the different words of a chunk of documents.  Built-in
-functions merge the bytes of every listed word by the vocabulary's ranks, and
-the documents' ids are then put together from those of their words.  Bytes
-are written as the letters U+0000 to U+00FF meanwhile, so that string
-functions apply to them.
+Each task lists the different words of a chunk of documents as arrays of their
+bytes.  Built-in functions fold the vocabulary's ranked merges over every
+listed word, and the documents' ids are then put together from those of their
+words.
 """
 
 from __future__ import annotations
 
+import base64
 import json
-import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from braise.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
-#: Stands on both sides of every token of a word that is being merged.
-MARK = "Ā"
-#: Maps that the ranks are spread over, so that a lookup reads a few entries only.
-SPREAD = 1 << 15
+#: Places in the rank map before shifts, and groups of its keys: two primes, so that two keys of one group never share a cell.
+CELLS, GROUPS = 524_287, 65_521
+#: Bits that hold a rank, and a place within a word.
+RANK_BITS, PLACE_BITS = 20, 10
+#: A fold copies its word with every merge, so a run of more bytes without a break is left to the library.
+LONGEST_FOLDED = 1 << PLACE_BITS
 #: Bytes of text whose words are listed together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 64 << 20
 
 
-def _rank_table(ranks: dict[bytes, int]) -> Column:
-    """A literal array of small maps from token to rank, by the token's checksum."""
-    maps: list[dict[str, int]] = [{} for _ in range(SPREAD)]
-    for token, rank in ranks.items():
-        maps[zlib.crc32(token.decode("latin-1").encode()) % SPREAD][token.decode("latin-1")] = rank
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>")
-
-
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+class PairRanks:
+    """A literal map from two neighbouring tokens to the rank of the token that they merge into.
 
+    Pairs lie in one flat array.  Each group of pairs is shifted so that no
+    two meet, and a lookup reads a single cell.
+    """
 
-def merge_word(word: Column, ranks: Column) -> Column:
-    """The token ids of ``word`` as an array.
-
-    The fold goes over the word's bytes.  A step merges the pair of
-    neighbours with the lowest rank wherever it stands, until none is left.
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = max(ranks.values()) + 1
+        if self.tokens ** 2 > CELLS * GROUPS:
+            raise ValueError(f"a vocabulary of {self.tokens} tokens is too large for the rank map")
+        groups: dict[int, list[tuple[int, int]]] = {}
+        for token, rank in ranks.items():
+            for at in range(1, len(token)):
+                a, b = ranks.get(token[:at]), ranks.get(token[at:])
+                if a is not None and b is not None:
+                    key = a * self.tokens + b
+                    groups.setdefault(key % GROUPS, []).append((key, rank))
+        cells: list[int | None] = [None] * (2 * CELLS)
+        shifts, last = [0] * GROUPS, 0
+        for group, pairs in sorted(groups.items(), key=lambda item: -len(item[1])):
+            places = [key % CELLS for key, _ in pairs]
+            shift = next(s for s in range(CELLS) if all(cells[p + s] is None for p in places))
+            shifts[group], last = shift, max(last, shift)
+            for place, (key, rank) in zip(places, pairs):
+                cells[place + shift] = key << RANK_BITS | rank
+        self._cells, self._shifts = (F.from_json(F.lit(json.dumps(x)), "array<bigint>") for x in (cells[:CELLS + last], shifts))
+
+    def lookup(self, key: Column) -> Column:
+        """The rank of the pair ``key``; null or a number of more than RANK_BITS bits if it does not merge."""
+        cell = F.get(self._cells, key % CELLS + F.get(self._shifts, key % GROUPS))
+        return cell.bitwiseXOR(key * (1 << RANK_BITS))
+
+
+def merge_word(word: Column, pairs: PairRanks) -> Column:
+    """The token ids of ``word``, an array of the ids of its bytes.
+
+    Each step of the fold merges the pair of neighbours with the lowest rank,
+    the leftmost of equals, as long as there is one.
     """
-    rank = lambda token: F.element_at(F.get(ranks, (F.crc32(token.cast("binary")) % SPREAD).cast("int")), token)
 
-    def best_pair(tokens: Column) -> Column:
-        # Splitting at the marks leaves empty strings at even places and tokens at odd ones.
-        pairs = F.transform(F.sequence(F.lit(1), F.size(tokens) - 4, F.lit(2)), lambda i: F.struct(
-            rank(F.concat(F.get(tokens, i), F.get(tokens, i + 2))).alias("rank"), F.get(tokens, i).alias("a"),
-            F.get(tokens, i + 2).alias("b")))
-        return F.when(F.size(tokens) >= 5, F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull())))
+    def step(tokens: Column, _: Column) -> Column:
+        keys = F.transform(tokens, lambda token, at: token * pairs.tokens + F.get(tokens, at + 1))
+        best = F.array_min(F.transform(keys, lambda key, at: pairs.lookup(key) * LONGEST_FOLDED + at))
 
-    def step(state: Column, _: Column) -> Column:
-        merged = lambda p: F.when(p.isNull(), F.struct(state["text"].alias("text"), F.lit(True).alias("done"))).otherwise(
-            F.struct(F.replace(state["text"], F.concat(F.lit(MARK), p["a"], F.lit(MARK + MARK), p["b"], F.lit(MARK)),
-                               F.concat(F.lit(MARK), p["a"], p["b"], F.lit(MARK))).alias("text"), F.lit(False).alias("done")))
-        return F.when(state["done"], state).otherwise(_with(_with(F.split(state["text"], MARK), best_pair), merged))
+        def merge(found: Column) -> Column:
+            at, rank = found.bitwiseAND(LONGEST_FOLDED - 1), F.shiftright(found, PLACE_BITS)
+            merged = F.transform(tokens, lambda token, i: F.when(i == at, rank).when(i != at + 1, token))
+            return F.when(found < 1 << RANK_BITS + PLACE_BITS, F.array_compact(merged)).otherwise(tokens)
 
-    letters = F.split(word, "")
-    start = F.struct(F.concat(F.lit(MARK), F.array_join(letters, MARK + MARK), F.lit(MARK)).alias("text"), F.lit(False).alias("done"))
-    folded = F.aggregate(letters, start, step, lambda state: F.split(state["text"], MARK))
-    return _with(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(
-        F.transform(F.filter(folded, lambda t: t != ""), rank)))
+        # A transform of one element works the best pair out once.
+        return F.get(F.transform(F.array(best), merge), F.lit(0))
+
+    return F.aggregate(word, word, step)
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row of ``docs``; a null text has none."""
+    """``doc_id`` and the token ``ids`` of every row of ``docs``.
+
+    Null and empty texts have no ids, repeated rows are encoded each, other
+    columns are ignored, and an empty table gives an empty one.
+    """
+    ranks = parse_ranks(vocabulary)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT_PATTERN)
+        library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        byte_ids = [ranks[bytes([b])] for b in range(256)]
         known: dict[str, int] = {}
         doc_ids, uses, size = [], [], 0
 
+        def start_of(word: str) -> list[int]:
+            """The ids of a word's bytes; a word that is a token itself needs no merging."""
+            data = word.encode()
+            if (whole := ranks.get(data)) is not None:
+                return [whole]
+            return library.encode_ordinary(word) if len(data) > LONGEST_FOLDED else [byte_ids[b] for b in data]
+
         def emit() -> pa.RecordBatch:
-            words = [w.encode().decode("latin-1") for w in known]
+            words = [start_of(w) for w in known]
+            ends = np.cumsum([0, *map(len, words)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.fromiter(chain.from_iterable(words), np.int64, ends[-1])))
             return pa.RecordBatch.from_arrays(
                 [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([uses], pa.list_(pa.binary())),
-                 pa.array([words], pa.list_(pa.string()))], names=["doc_ids", "uses", "words"])
+                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), lists)], names=["doc_ids", "uses", "words"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -101,7 +135,7 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             for doc_ids, uses, tokens in zip(*(batch.column(c) for c in ("doc_ids", "uses", "tokens"))):
                 lists = tokens.values
-                ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+                ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False).astype(np.int32)
                 starts, sizes = ends[:-1].astype(np.int64), np.diff(ends).astype(np.int64)
                 out = []
                 for use in uses.values:
@@ -114,21 +148,22 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [doc_ids.values[at:at + 256], pa.array(out[at:at + 256], pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
-    ranks = _rank_table(parse_ranks(vocabulary))
+    pairs = PairRanks(ranks)
     chunks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        list_words, "doc_ids array<long>, uses array<binary>, words array<string>")
-    merged = chunks.select("doc_ids", "uses", F.transform("words", lambda w: merge_word(w, ranks)).alias("tokens"))
+        list_words, "doc_ids array<long>, uses array<binary>, words array<array<long>>")
+    merged = chunks.select("doc_ids", "uses", F.transform("words", lambda w: merge_word(w, pairs)).alias("tokens"))
     return merged.mapInArrow(put_together, "doc_id long, ids array<int>")
 
 
 def decode_ids(ids: Column, vocabulary: bytes) -> Column:
-    """The bytes that ``ids`` stand for, from a literal array of the tokens' bytes."""
+    """The bytes that ``ids`` stand for, concatenated from a literal array of the tokens' binary pieces."""
     ranks = parse_ranks(vocabulary)
     tokens = [""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        tokens[rank] = token.decode("latin-1")
-    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
-    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""), "ISO-8859-1")
+        tokens[rank] = base64.b64encode(token).decode()
+    # Strings may hold any bytes, and only strings can be joined.
+    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "").cast("binary")
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,5 +171,5 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = read_vocabulary("byte_bpe_50k.tiktoken")
     encoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.transform("ids", lambda i: i.cast("string")), " "), 256).alias("ids_sha256"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
