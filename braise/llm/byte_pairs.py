@@ -8,17 +8,20 @@ words.
 
 from __future__ import annotations
 
-import base64
 import json
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from braise.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
@@ -88,12 +91,8 @@ def merge_word(word: Column, pairs: PairRanks) -> Column:
     return F.aggregate(word, word, step)
 
 
-def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row of ``docs``.
-
-    Null and empty texts have no ids, repeated rows are encoded each, other
-    columns are ignored, and an empty table gives an empty one.
-    """
+def _encode(docs: DataFrame, vocabulary: bytes, describe: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
+    """``doc_id`` and what ``describe`` makes of the token ids of every row of ``docs``, as the columns of ``schema``."""
     ranks = parse_ranks(vocabulary)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,44 +131,77 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
             yield emit()
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def emit(doc_ids: Iterator[pa.Scalar], rows: list[tuple]) -> pa.RecordBatch:
+            keys = pa.array([doc_id.as_py() for doc_id in islice(doc_ids, len(rows))], pa.int64())
+            columns = zip(*rows) if rows else [[]] * (len(types) - 1)
+            return pa.RecordBatch.from_arrays([keys, *map(pa.array, columns, types.types[1:])], names=types.names)
+
         for batch in batches:
             for doc_ids, uses, tokens in zip(*(batch.column(c) for c in ("doc_ids", "uses", "tokens"))):
                 lists = tokens.values
                 ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False).astype(np.int32)
                 starts, sizes = ends[:-1].astype(np.int64), np.diff(ends).astype(np.int64)
-                out = []
+                doc_ids, out = iter(doc_ids.values), []
                 for use in uses.values:
                     use = np.frombuffer(use.as_py(), np.uint32)
                     n = sizes[use]
                     # Each id's place: where its word's ids start, and its number within the word.
                     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    out.append(ids[np.repeat(starts[use], n) + within])
-                for at in range(0, len(out), 256):
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids.values[at:at + 256], pa.array(out[at:at + 256], pa.list_(pa.int32()))], names=["doc_id", "ids"])
+                    out.append(describe(ids[np.repeat(starts[use], n) + within]))
+                    if len(out) == 256:
+                        yield emit(doc_ids, out)
+                        out = []
+                yield emit(doc_ids, out)
 
     pairs = PairRanks(ranks)
+    schema = f"doc_id long, {schema}"
+    types = to_arrow_schema(StructType.fromDDL(schema))
     chunks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         list_words, "doc_ids array<long>, uses array<binary>, words array<array<long>>")
     merged = chunks.select("doc_ids", "uses", F.transform("words", lambda w: merge_word(w, pairs)).alias("tokens"))
-    return merged.mapInArrow(put_together, "doc_id long, ids array<int>")
+    return merged.mapInArrow(put_together, schema)
 
 
-def decode_ids(ids: Column, vocabulary: bytes) -> Column:
-    """The bytes that ``ids`` stand for, concatenated from a literal array of the tokens' binary pieces."""
+def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of every row of ``docs``.
+
+    Null and empty texts have no ids, repeated rows are encoded each, other
+    columns are ignored, and an empty table gives an empty one.
+    """
+    return _encode(docs, vocabulary, lambda ids: (ids,), "ids array<int>")
+
+
+def binary_pieces(vocabulary: bytes) -> list[bytes]:
+    """The bytes of every token, by id."""
     ranks = parse_ranks(vocabulary)
-    tokens = [""] * (max(ranks.values()) + 1)
+    pieces = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        tokens[rank] = base64.b64encode(token).decode()
-    # Strings may hold any bytes, and only strings can be joined.
-    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "").cast("binary")
+        pieces[rank] = token
+    return pieces
+
+
+def decode_ids(ids: Column, vocabulary: bytes) -> Column:
+    """The bytes that ``ids`` stand for; null ids give none."""
+    pieces = binary_pieces(vocabulary)
+
+    @F.pandas_udf("binary")
+    def decode(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda ids: b"".join(map(pieces.__getitem__, () if ids is None else ids.tolist())))
+
+    return decode(ids)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes that they decode to."""
     vocabulary = read_vocabulary("byte_bpe_50k.tiktoken")
-    encoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    pieces = binary_pieces(vocabulary)
+    numerals = [str(i) for i in range(len(pieces))]
+
+    def digests(ids: np.ndarray) -> tuple[int, str, str]:
+        """Taken where the ids are put together, so that neither they nor the decoded text are moved."""
+        listed = ids.tolist()
+        return (len(listed), sha256(" ".join(map(numerals.__getitem__, listed)).encode()).hexdigest(),
+                sha256(b"".join(map(pieces.__getitem__, listed))).hexdigest())
+
+    return _encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary, digests,
+                   "n_tokens long, ids_sha256 string, decoded_sha256 string")

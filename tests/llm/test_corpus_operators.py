@@ -111,6 +111,7 @@ def test_byte_pairs_equal_the_library_and_decode(docs, texts):
         text = texts[r["doc_id"]] or ""
         assert r["ids"] == library.encode_ordinary(text)
         assert bytes(r["bytes"]) == text.encode()
+    assert byte_pairs.encode_documents(docs.where("doc_id < 0"), vocabulary).count() == 0
 
 
 def test_suffix_array_sorts_all_suffixes():
