@@ -64,9 +64,10 @@ def containment(a: Column, b: Column) -> Column:
 
 
 def merge(a: Column, b: Column) -> Column:
-    """The fingerprint of two documents together, from theirs."""
-    end = F.least(_complete_to(a), _complete_to(b))
-    return F.sort_array(F.filter(F.array_union(a, b), lambda h: h <= end))
+    """The fingerprint of the shingles of two documents together, cut by the same rule as theirs."""
+    both = F.sort_array(F.array_union(a, b))
+    below = F.filter(both, lambda h: h < BOUND)
+    return F.when(F.size(below) >= LEAST, below).otherwise(F.slice(both, 1, LEAST))
 
 
 def as_text(sketch: Column) -> Column:

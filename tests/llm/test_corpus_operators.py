@@ -251,3 +251,18 @@ def test_empty_tables_give_empty_results(spark):
     assert packing.pack_documents(empty, read_vocabulary("byte_bpe_50k.json")).count() == 0
     assert fingerprints.fingerprint_documents(empty).count() == 0
     assert byte_pairs.encode_documents(empty, read_vocabulary("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_merged_fingerprints_equal_that_of_the_joined_text(spark):
+    """Made-up texts in two parts that overlap by four words, so that the whole has no other shingles than the parts."""
+    rng = random.Random(9)
+    rows = []
+    for first, second in ((6, 8), (20, 30), (300, 400), (40, 2000), (1500, 1500)):
+        words = _words(rng, first + second).split()
+        rows.append((" ".join(words[:first + 4]), " ".join(words[first:]), " ".join(words)))
+    rows.append(("", rows[2][0], rows[2][0]))
+    found = spark.createDataFrame(rows, "a string, b string, whole string")
+    for name in ("a", "b", "whole"):
+        found = fingerprints.with_fingerprint(found, found[name], f"of_{name}")
+    for r in found.select(fingerprints.merge(found["of_a"], found["of_b"]).alias("merged"), "of_whole").collect():
+        assert r["merged"] == r["of_whole"]
