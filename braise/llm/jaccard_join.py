@@ -8,13 +8,18 @@ the same.  Equal sets are joined once, whatever their number.
 
 A list longer than a few sets is not paired out: its members are compared
 with a pivot, and only members that then still lie in different components
-are compared with each other.
+are compared with each other, the nearest first.
+
+Texts are moved and compared only for pairs that pass a test on sketches.  A
+sketch has a bit for each hash value, which says whether an odd number of the
+set's shingles have it.  Two sets differ in at least as many shingles as their
+sketches do in bits, so the test loses no link.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,14 +33,20 @@ from braise.llm.storage import StoredTable, stored
 
 #: Shingles that a task collects before it looks for frequent ones.
 CHUNK = 4_000_000
-#: A shingle is frequent from so many sets of a chunk on.
-FREQUENT = 8
-#: The most frequent shingles that every task knows; they only decide an order, so results don't depend on them.
-KNOWN_FREQUENT = 100_000
+#: A shingle is counted from so many sets of a chunk on.  Chunks are small next to the table, so a high bound would
+#: miss shingles that are frequent in the table but thinly spread.
+FREQUENT = 2
+#: At most so many of the most frequent shingles are known to every task; they only decide an order, so results don't
+#: depend on them.
+KNOWN_FREQUENT = 250_000
 #: Members of a list that are compared with each other at once; longer lists are compared with pivots first.
 SMALL_LIST = 6
 #: Members that share a part of a frequent shingle's list.
 LIST_PART = 4096
+#: Nearest members that a set outside its list's largest component is compared with before all others.
+NEAREST = 4
+#: Pairs of sketches that are compared at once.
+SKETCH_PAIRS = 50_000
 
 
 @dataclass
@@ -100,11 +111,19 @@ def _plan(docs: DataFrame, percent: int) -> Plan:
 
     counted = StoredTable(docs.select("text").mapInArrow(count, "shingle long, n long, different long"), "frequent")
     totals = counted.rows.where("shingle is null").agg(F.sum("n"), F.sum("different")).first()
-    top = (counted.rows.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).collect())
+    often = StoredTable(counted.rows.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")), "frequent")
     counted.drop()
-    top.sort(key=lambda row: row["shingle"])
-    plan = Plan(percent, 0, np.array([r["shingle"] for r in top], np.int64), np.array([r["n"] for r in top], np.int64))
+    # The lowest count from which on no more than the allowed number of shingles are left.
+    by_count = often.rows.groupBy(F.least("n", F.lit(KNOWN_FREQUENT)).alias("n")).count().orderBy(F.desc("n")).collect()
+    known, least = 0, KNOWN_FREQUENT + 1
+    for row in by_count:
+        known += row["count"]
+        if known > KNOWN_FREQUENT:
+            break
+        least = row["n"]
+    top = often.rows.where(F.col("n") >= least).toArrow().sort_by("shingle")
+    often.drop()
+    plan = Plan(percent, 0, top.column("shingle").to_numpy(), top.column("n").to_numpy())
     mean_list = (totals[0] or 0) / max(1, totals[1] or 0)
     size = 1
     while True:  # as long as all pairs of the rarest shingles are no more than the sets in their lists
@@ -114,8 +133,36 @@ def _plan(docs: DataFrame, percent: int) -> Plan:
         plan.boundary, size = size, size + 1
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """For each of two to four times as many hash values as the set has shingles, whether an odd number of them have it."""
+    bits = max(64, 1 << (2 * len(values) - 1).bit_length()) if len(values) else 64
+    return np.packbits(np.bincount(values & (bits - 1), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def differing_bits(sketches: Sequence[bytes], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches at ``i`` and ``j`` differ: never more than the shingles in which their sets differ."""
+    lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+    shorter, differing = np.minimum(lengths[i], lengths[j]), np.zeros(len(i), np.int64)
+    for length in np.unique(shorter).tolist():
+        at = np.flatnonzero(shorter == length)
+        used = np.unique(np.concatenate([i[at], j[at]]))
+        # The parts of a longer sketch add up to the shorter one of the same set.
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[u], np.uint64).reshape(-1, length // 8), axis=0)
+                           for u in used.tolist()])
+        step = max(1, SKETCH_PAIRS * 64 // length)
+        for start in range(0, len(at), step):
+            some = at[start:start + step]
+            apart = folded[np.searchsorted(used, i[some])] ^ folded[np.searchsorted(used, j[some])]
+            differing[some] = np.bitwise_count(apart).sum(axis=1)
+    return differing
+
+
+def _may_be_similar(differing: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    return (100 + percent) * differing <= (100 - percent) * (size + other)
+
+
 def _signatures(docs: DataFrame, plan: Plan) -> DataFrame:
-    """For every document the size and digest of its set, and the keys under which it is looked up, with the parts of each key's list."""
+    """For every document the size, digest and sketch of its set, and the keys under which it is looked up, with the parts of each key's list."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,15 +170,15 @@ def _signatures(docs: DataFrame, plan: Plan) -> DataFrame:
             for text in batch.column("text"):
                 values = shingle_set(text.as_py())
                 keys, parts = plan.keys(values)
-                rows.append((len(values), hashlib.blake2b(values.tobytes(), digest_size=16).digest(), keys, parts))
-            sizes, digests, keys, parts = zip(*rows) if rows else [[]] * 4
+                rows.append((len(values), hashlib.blake2b(values.tobytes(), digest_size=16).digest(), sketch(values), keys, parts))
+            sizes, digests, sketches, keys, parts = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "keys", "parts"])
+                names=["doc_id", "n_shingles", "digest", "sketch", "keys", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, keys array<long>, parts array<long>")
+        sign, "doc_id long, n_shingles long, digest binary, sketch binary, keys array<long>, parts array<long>")
 
 
 def _pair_lists(entries: DataFrame, percent: int) -> DataFrame:
@@ -193,6 +240,23 @@ def _pair_lists(entries: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(pair, "key long, a long, b long, size long"))
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sketches don't rule out that the sets are similar."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column("sketch_a").to_pylist() + batch.column("sketch_b").to_pylist()
+            i = np.arange(batch.num_rows)
+            near = _may_be_similar(differing_bits(both, i, i + batch.num_rows), batch.column("size_a").to_numpy(),
+                                   batch.column("size_b").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    first, second = (sketches.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                     F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    return (pairs.join(first, "a").join(second, "b").select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+            .mapInArrow(test, "a long, b long").distinct())
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose sets are similar, compared shingle by shingle."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -217,23 +281,66 @@ def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members of one list that lie in different components.
+def _open_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame, percent: int,
+                nearest: int | None = None) -> DataFrame:
+    """Pairs of members of one list that lie in different components and whose sketches don't rule them out.
 
     Only members outside the list's largest component look for partners, so a
-    large group of copies is not paired with itself.
+    large group of copies is not paired with itself.  With ``nearest``, each
+    takes only so many, those whose sketches differ least.
     """
     placed = (members.join(components, members["a"] == components["node"], "left")
               .select("key", "a", "size", F.coalesce("component", "a").alias("component")))
     shares = placed.groupBy("key", "component").count()
     largest = (shares.groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n"))
                .where("n > 1").select("key", F.col("top.component").alias("largest")))
-    mixed = placed.join(largest, "key")
-    outside = mixed.where("component != largest").select("key", *(F.col(c).alias(f"other_{c}") for c in ("a", "size", "component")))
-    fits = ((F.col("component") != F.col("other_component"))
-            & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
-    return (mixed.join(outside, "key").where(fits)
-            .select(F.least("a", "other_a").alias("a"), F.greatest("a", "other_a").alias("b")).distinct())
+    mixed = (placed.join(largest, "key").join(sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("size"), "sketch"),
+                                              ["a", "size"])
+             .select("key", "a", "size", "component", (F.col("component") != F.col("largest")).cast("long").alias("outside"), "sketch"))
+
+    def partners(rows: np.ndarray, held: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        _, doc, size, component, outside = rows
+        seekers = np.flatnonzero(outside)
+        step = max(1, SKETCH_PAIRS * 16 // len(doc))
+        for start in range(0, len(seekers), step):
+            some = seekers[start:start + step]
+            fits = ((component[some, None] != component) & (100 * np.minimum(size[some, None], size)
+                                                            >= percent * np.maximum(size[some, None], size)))
+            i, j = np.nonzero(fits)
+            i = some[i]
+            differing = differing_bits(held, i, j)
+            near = _may_be_similar(differing, size[i], size[j], percent)
+            i, j, differing = i[near], j[near], differing[near]
+            if nearest is not None and len(i):
+                order = np.lexsort((doc[j], differing, i))
+                i, j = i[order], j[order]
+                first = np.flatnonzero(np.r_[True, i[1:] != i[:-1]])
+                rank = np.arange(len(i)) - np.repeat(first, np.diff(np.r_[first, len(i)]))
+                i, j = i[rank < nearest], j[rank < nearest]
+            yield np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["key", "a", "size", "component", "outside"]
+        parts, held, key = [], [], None
+
+        def emit() -> Iterator[pa.RecordBatch]:
+            for a, b in partners(np.concatenate(parts, axis=1), held):
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        for batch in batches:
+            rows, sketches_ = np.array([batch.column(n).to_numpy() for n in names]), batch.column("sketch").to_pylist()
+            first = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]]) if batch.num_rows else []
+            for start, end in zip(first, np.r_[first[1:], batch.num_rows].astype(int)):
+                if parts and rows[0, start] != key:
+                    yield from emit()
+                    parts, held = [], []
+                key = rows[0, start]
+                parts.append(rows[:, start:end])
+                held += sketches_[start:end]
+        if parts:
+            yield from emit()
+
+    return mixed.repartition("key").sortWithinPartitions("key").mapInArrow(pair, "a long, b long").where("a != b").distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -257,17 +364,23 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
                .select("doc_id", F.col("n_shingles").alias("size"), F.inline(F.arrays_zip("keys", "parts")).alias("key", "parts"))
                .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")))
     lists = StoredTable(_pair_lists(entries, percent), "pairs")
-    pairs = lists.rows.where("b is not null and a != b").select("a", "b").distinct()
-    links = _similar(docs, pairs, percent)
+    sketches = signed.rows.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "sketch")
+    pairs = StoredTable(_plausible(lists.rows.where("b is not null and a != b").select("a", "b").distinct(), sketches, percent),
+                        "pairs")
+    links = _similar(docs, pairs.rows, percent)
     found = links.union(copies.rows.toDF("a", "b"))
     components = connected_components(found)
     members = lists.rows.where("b is null").select("key", "a", "size").distinct()
-    rest = StoredTable(_open_pairs(members, components, percent).join(pairs.select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "pairs")
-    if not rest.rows.isEmpty():
-        more = _similar(docs, rest.rows, percent)
-        components = connected_components(components.toDF("a", "b").union(more))
-    rest.drop()
+    tested = pairs.rows.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    # Most groups close over the nearest members, which leaves few pairs for the second search.
+    for nearest in (NEAREST, None):
+        rest = StoredTable(_open_pairs(members, components, sketches, percent, nearest).join(tested, ["a", "b"], "left_anti"),
+                           "pairs")
+        if not rest.rows.isEmpty():
+            more = _similar(docs, rest.rows, percent)
+            components = connected_components(components.toDF("a", "b").union(more))
+        rest.drop()
+    pairs.drop()
     lists.drop()
     result = stored(small.join(components, small["doc_id"] == components["node"], "left")
                     .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "similar")

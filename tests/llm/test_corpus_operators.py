@@ -70,6 +70,31 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_sketches_never_differ_in_more_bits_than_their_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 5, 30, 31, 33, 400, 500, 5000):
+        values = np.unique(rng.integers(-2**63, 2**63 - 1, size))
+        sets += [values, values[size // 10:], np.union1d(values[size // 3:], rng.integers(-2**63, 2**63 - 1, size // 3))]
+    i, j = np.triu_indices(len(sets))
+    bits = jaccard_join.differing_bits([jaccard_join.sketch(values) for values in sets], i, j)
+    shingles = np.array([len(np.setxor1d(sets[a], sets[b])) for a, b in zip(i, j)])
+    assert (bits <= shingles).all()
+    assert (bits[i == j] == 0).all()
+    sizes = np.array([len(values) for values in sets])
+    total = sizes[i] + sizes[j]
+    different = (np.minimum(sizes[i], sizes[j]) >= 0.8 * np.maximum(sizes[i], sizes[j])) & (4 * shingles >= total) & (total > 50)
+    assert different.any() and (9 * bits > total)[different].all()
+
+
+def test_shingles_spread_thinly_over_many_tasks_are_known_as_frequent(spark):
+    rng = random.Random(8)
+    texts = [f"{_words(rng, 9)} the same five words here" for _ in range(48)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(12)
+    common = jaccard_join.shingle_set("the same five words here")
+    assert np.isin(common, jaccard_join._plan(docs, 80).frequent).all()
+
+
 def test_near_duplicates_with_a_very_common_template_are_found(spark):
     """Made-up texts: a template in 4,200 pages of their own, and 24 pairs of near copies that consist of it for the most part."""
     rng = random.Random(7)
