@@ -17,6 +17,7 @@ from braise.operators.asof import asof_backward, year_spine
 from braise.operators.filters import exclude_codes, filter_date_range
 from braise.operators.quantiles import exact_medians
 from braise.operators.sampling import stratified_flag, undersample
+from braise.operators import spatial
 from braise.operators.spatial import nearest_cell
 from braise.plans.models import binned_roc_area, round_metrics
 from braise.plans.training import dryness_by_cell_year
