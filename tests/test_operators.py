@@ -22,6 +22,7 @@ from braise.operators.spatial import nearest_cell
 from braise.plans.models import binned_roc_area, round_metrics
 from braise.plans.training import dryness_by_cell_year
 from braise.plans.vegetation import tree_statistics
+from braise.sources.schemas import TREE_COLUMNS
 
 
 def test_date_range_keeps_both_ends(spark):
@@ -144,6 +145,22 @@ def test_nearest_cell_equals_brute_force(spark):
         assert got[k] == (best[0], best[1])
 
 
+def test_trees_are_shuffled_once(spark):
+    trees = spark.createDataFrame([], ", ".join(f"{c} string" for c in TREE_COLUMNS))
+    plan = tree_statistics(trees)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_far_points_meet_few_squares_of_a_large_grid(spark):
+    cells = (spark.range(10_000).select((F.col("id") % 100).alias("LAMBX"), F.floor(F.col("id") / 100).alias("LAMBY"))
+             .select("LAMBX", "LAMBY", (F.col("LAMBX") * 8000.0).alias("__cx"), (F.col("LAMBY") * 8000.0).alias("__cy")))
+    points = spark.range(200).select((-500_000.0 - F.col("id")).alias("__px"), (F.col("id") * 4000.0).alias("__py"))
+    found = spatial._search_tree(points, cells, ["LAMBX", "LAMBY"], 8000.0, 4, 792_000.0)
+    got = {r["__py"]: (r["__best"]["LAMBX"], r["__best"]["LAMBY"]) for r in found.collect()}
+    # Half of the points lie midway between two cells; the smaller one wins.
+    assert got == {k * 4000.0: (0, min(k // 2, 99)) for k in range(200)}
+
+
 def test_asof_takes_whole_latest_survey(spark):
     surveys = spark.createDataFrame([(1, 1, 2016, 40.0), (1, 1, 2018, None)],
                                     "LAMBX int, LAMBY int, CAMPAGNE int, AGE double")
