@@ -62,9 +62,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:8]}"
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    """Watch a folder of Parquet files.  If ``path`` is a single file, only its name is watched in its folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """Watch a folder of Parquet files.  If ``path`` is a single file, only its name is watched in its folder.
+
+    Without ``files_per_batch``, a batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -85,7 +90,7 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 # --- fire alert counts -------------------------------------------------------------------------
 
 
-def alert_counts_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1,
+def alert_counts_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = 1,
                         available_now: bool = True):
     """Start the alert-count stream from the fire files at ``source``; output under ``folder``."""
     table = KeyedTable(f"{folder}/table", ["departement", "alert_day"], ALERT_COUNT_SCHEMA)
@@ -107,7 +112,7 @@ def alert_counts_stream(spark: SparkSession, source: str, folder: str, files_per
 
 
 def labels_stream(spark: SparkSession, source: str, towns: DataFrame, centres: DataFrame, folder: str,
-                  files_per_batch: int = 1, available_now: bool = True):
+                  files_per_batch: int | None = 1, available_now: bool = True):
     """Start the label stream; towns and cell centres are static inputs."""
     table = KeyedTable(f"{folder}/table", LABEL_KEYS, LABEL_SCHEMA)
     fires = _source(spark, source, FIRES, files_per_batch).dropDuplicates(FIRE_COLUMNS)
@@ -133,7 +138,7 @@ def panel_schema(spark: SparkSession) -> T.StructType:
     return feature_panel(empty, empty).schema
 
 
-def panel_stream(spark: SparkSession, sources: list[str], folder: str, files_per_batch: int = 1,
+def panel_stream(spark: SparkSession, sources: list[str], folder: str, files_per_batch: int | None = 1,
                  available_now: bool = True, buckets: int = DEFAULT_BUCKETS):
     """Start the panel stream over one or more weather file folders."""
     schema = panel_schema(spark)
@@ -160,6 +165,9 @@ def panel_stream(spark: SparkSession, sources: list[str], folder: str, files_per
 
 
 # --- jobs over a folder of raw tables ---------------------------------------------------------
+#
+# Each takes all files that wait for it in one batch.  A batch rewrites what it touches, and a file of a delivery may
+# touch every bucket, so a backlog taken file by file would write the whole table once for each file.
 
 
 def fire_alert_daily_counts_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -180,5 +188,6 @@ def fire_labels_stream(spark: SparkSession, root: str) -> DataFrame:
 def weather_features_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the panel stream over both weather deliveries until caught up; return the written panel."""
     folder = work_folder(spark, "weather-panel")
-    table, _ = panel_stream(spark, [table_path(root, "weather_hist"), table_path(root, "weather_recent")], folder)
+    table, _ = panel_stream(spark, [table_path(root, "weather_hist"), table_path(root, "weather_recent")], folder,
+                            files_per_batch=None)
     return table.read(spark)

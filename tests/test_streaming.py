@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from braise.plans import fires, weather
 from braise.plans.vegetation import panel_centres
 from braise.sources.readers import read_raw
+from braise.sources.schemas import FIRES, TOWNS, WEATHER
 from braise.streaming import jobs
 from braise.streaming.tables import KeyedTable
 from tests.compare import assert_same_rows
@@ -87,3 +88,22 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert rows == want
     second = [t for _, t in committed_markers(spark, table.path) if t.startswith("batch-1|")]
     assert len(second) == 1 and len(second[0].split("|")[1].split(",")) == 1
+
+
+#: Made-up rows: two fires in one town, and three days of weather in two cells.
+BACKLOG = {
+    "town_centres": (TOWNS, [{"code_insee": "31555", "latitude_centre": 43.6, "longitude_centre": 1.44}]),
+    "fire_alerts": (FIRES, [{"numero": n, "departement": "31", "code_insee": "31555", "surface_parcourue_m2": 5.0,
+                             "date_premiere_alerte": f"2020-07-0{n} 12:00:00"} for n in (1, 2)]),
+    "weather_hist": (WEATHER, [{"LAMBX": 5000 + 80 * (d % 2), "LAMBY": 18000, "DATE": 20180701 + d, "T": 20.0} for d in range(6)]),
+    "weather_recent": (WEATHER, [{"LAMBX": 5000, "LAMBY": 18000, "DATE": 20200701 + d, "T": 25.0} for d in range(6)]),
+}
+
+
+@pytest.mark.parametrize("job", [jobs.weather_features_stream])
+def test_backlog_of_many_files_is_written_once(spark, scratch, job):
+    for name, (schema, rows) in BACKLOG.items():
+        table = spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema)
+        table.repartition(3).write.parquet(f"{scratch}/raw/{name}.parquet")
+    versions = {path.split("/table/")[1].split("/")[0] for path in job(spark, f"{scratch}/raw").inputFiles()}
+    assert len(versions) == 1
