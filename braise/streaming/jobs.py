@@ -173,7 +173,7 @@ def panel_stream(spark: SparkSession, sources: list[str], folder: str, files_per
 def fire_alert_daily_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the alert-count stream over the fire table until caught up; return the written table."""
     folder = work_folder(spark, "fire-alert-counts")
-    table, _ = alert_counts_stream(spark, table_path(root, "fire_alerts"), folder)
+    table, _ = alert_counts_stream(spark, table_path(root, "fire_alerts"), folder, files_per_batch=None)
     return table.read(spark)
 
 
