@@ -181,7 +181,8 @@ def fire_labels_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the label stream over the fire table until caught up; return the written labels."""
     folder = work_folder(spark, "fire-labels")
     towns = read_raw(spark, root, "town_centres")
-    table, _ = labels_stream(spark, table_path(root, "fire_alerts"), towns, panel_centres(spark, root), folder)
+    table, _ = labels_stream(spark, table_path(root, "fire_alerts"), towns, panel_centres(spark, root), folder,
+                             files_per_batch=None)
     return table.read(spark)
 
 

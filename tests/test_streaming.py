@@ -100,7 +100,7 @@ BACKLOG = {
 }
 
 
-@pytest.mark.parametrize("job", [jobs.weather_features_stream, jobs.fire_alert_daily_counts_stream])
+@pytest.mark.parametrize("job", [jobs.weather_features_stream, jobs.fire_alert_daily_counts_stream, jobs.fire_labels_stream])
 def test_backlog_of_many_files_is_written_once(spark, scratch, job):
     for name, (schema, rows) in BACKLOG.items():
         table = spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema)
