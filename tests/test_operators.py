@@ -22,7 +22,8 @@ from braise.operators.spatial import nearest_cell
 from braise.plans.models import binned_roc_area, round_metrics
 from braise.plans.training import dryness_by_cell_year
 from braise.plans.vegetation import tree_statistics
-from braise.sources.schemas import TREE_COLUMNS
+from braise.plans.weather import feature_panel
+from braise.sources.schemas import TREE_COLUMNS, WEATHER
 
 
 def test_date_range_keeps_both_ends(spark):
@@ -151,6 +152,12 @@ def test_trees_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_weather_is_shuffled_once(spark):
+    empty = spark.createDataFrame([], WEATHER)
+    plan = feature_panel(empty, empty)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_far_points_meet_few_squares_of_a_large_grid(spark):
     cells = (spark.range(10_000).select((F.col("id") % 100).alias("LAMBX"), F.floor(F.col("id") / 100).alias("LAMBY"))
              .select("LAMBX", "LAMBY", (F.col("LAMBX") * 8000.0).alias("__cx"), (F.col("LAMBY") * 8000.0).alias("__cy")))
