@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from braise.llm.components import connected_components
+from braise.llm.id_sets import among
 from braise.llm.shingles import shingle_set
 from braise.llm.storage import StoredTable, stored
 
@@ -260,7 +261,7 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
 def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose sets are similar, compared shingle by shingle."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = StoredTable(docs.select("doc_id", "text").join(wanted, "doc_id"), "texts")
+    texts = StoredTable(among(docs.select("doc_id", "text"), "doc_id", wanted), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -360,7 +361,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies = (small.where("n_shingles > 0").join(classes.where("n > 1"), "digest").where("doc_id != first")
               .select("doc_id", "first"))
     copies = StoredTable(copies, "copies")
-    entries = (signed.rows.where("doc_id is not null").join(copies.rows, "doc_id", "left_anti")
+    entries = (among(signed.rows.where("doc_id is not null"), "doc_id", copies.rows.select("doc_id"), inside=False)
                .select("doc_id", F.col("n_shingles").alias("size"), F.inline(F.arrays_zip("keys", "parts")).alias("key", "parts"))
                .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")))
     lists = StoredTable(_pair_lists(entries, percent), "pairs")
@@ -410,4 +411,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
              .join(groups.withColumnRenamed("doc_id", "row"), "row")
              .groupBy(worded, F.when(worded, F.col("component_id")).otherwise(F.col("content")))
              .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
-    return numbered.join(first, "row", "left_semi").select("document.*")
+    return among(numbered, "row", first).select("document.*")

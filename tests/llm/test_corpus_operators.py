@@ -14,6 +14,7 @@ from braise.llm import (byte_pairs, fingerprints, jaccard_join, packing, quality
                         training_order, warc)
 from braise.llm.components import connected_components
 from braise.llm.frequent_keys import with_value
+from braise.llm.id_sets import among
 from braise.llm.suffix_arrays import suffix_array
 from braise.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
@@ -120,6 +121,26 @@ def test_rows_with_null_and_repeated_ids_keep_one_text_each(spark):
         assert len(found) == 8 and set(found) == expected | {(None, empty)}
 
 
+@pytest.mark.parametrize("known_bitmaps", [100, 0])
+def test_rows_are_chosen_by_ids_of_any_size(spark, known_bitmaps):
+    values = [None, 0, 1, -1, -32768, -32769, 32768, 32769, 7, 8, 9, 1 << 40, (1 << 63) - 1, -(1 << 63)]
+    wanted = [None, 0, -1, -32769, 32768, 8, 1 << 40, (1 << 63) - 1, 55]
+    rows = spark.createDataFrame([(v, str(v)) for v in values * 2], "id long, text string")
+    ids = spark.createDataFrame([(v,) for v in wanted], "id long")
+    for inside in (True, False):
+        got = among(rows, "id", ids, known_bitmaps, inside).collect()
+        assert sorted(r["text"] for r in got) == sorted(str(v) for v in values * 2 if (v is not None and v in wanted) == inside)
+
+
+def test_texts_are_not_shuffled_to_drop_near_duplicates(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for more documents than a broadcast takes
+    try:
+        plan = jaccard_join.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
