@@ -146,6 +146,17 @@ def test_nearest_cell_equals_brute_force(spark):
         assert got[k] == (best[0], best[1])
 
 
+def test_points_are_not_multiplied_by_the_cells_around_them(spark):
+    from braise.operators.spatial import _round
+    cells = spark.createDataFrame([(i, j, i * 8000.0, j * 8000.0) for i in range(3) for j in range(3)],
+                                  "LAMBX int, LAMBY int, cx double, cy double")
+    points = spark.createDataFrame([(8100.0, 7900.0), (1e6, 1e6)], "px double, py double")
+    best = _round(points, cells, "px", "py", "cx", "cy", ["LAMBX", "LAMBY"], 8000.0)
+    assert {r["px"]: r["__best"] and tuple(r["__best"]) for r in best.collect()} == {8100.0: (20000.0, 1, 1), 1e6: None}
+    # Points need no grouping: only the cells are aggregated.
+    assert "Aggregate [px" not in best._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trees_are_shuffled_once(spark):
     trees = spark.createDataFrame([], ", ".join(f"{c} string" for c in TREE_COLUMNS))
     plan = tree_statistics(trees)._jdf.queryExecution().executedPlan().toString()
