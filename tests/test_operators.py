@@ -19,6 +19,7 @@ from braise.operators.quantiles import exact_medians
 from braise.operators.sampling import stratified_flag, undersample
 from braise.operators import spatial
 from braise.operators.spatial import nearest_cell
+from braise.plans import vegetation
 from braise.plans.models import binned_roc_area, round_metrics
 from braise.plans.training import dryness_by_cell_year
 from braise.plans.vegetation import tree_statistics
@@ -163,6 +164,19 @@ def test_trees_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_only_plots_that_may_hold_repeats_are_searched_for_them(spark, monkeypatch):
+    def tree(plot, number, volume="1"):
+        return ("2020", plot, number, "03", "0", volume, *[None] * 8)
+
+    rows = [tree("unique", str(i)) for i in range(1, 200)] + [tree("repeats", "1")] * 2 + [tree("repeats", "2")]
+    rows += [tree("same number", "1"), tree("same number", "1", "2"), tree("no number", None), tree("no number", None)]
+    searched, search = [], vegetation.unique_trees
+    monkeypatch.setattr(vegetation, "unique_trees", lambda trees: searched.append(trees) or search(trees))
+    found = {r["IDP"]: (r["nb_arbres"], r["volume_total"]) for r in tree_statistics(_trees(spark, rows)).collect()}
+    assert found == {"unique": (199, 199.0), "repeats": (2, 2.0), "same number": (2, 3.0), "no number": (0, 1.0)}
+    assert {r["IDP"] for r in searched[0].collect()} == {"repeats", "same number", "no number"}
+
+
 def test_weather_is_shuffled_once(spark):
     empty = spark.createDataFrame([], WEATHER)
     plan = feature_panel(empty, empty)._jdf.queryExecution().executedPlan().toString()
