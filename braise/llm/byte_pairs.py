@@ -70,10 +70,11 @@ class PairRanks:
 
 
 def merge_word(word: Column, pairs: PairRanks) -> Column:
-    """The token ids of ``word``, an array of the ids of its bytes.
+    """The token ids of ``word``, an array of the ids of its bytes, or of one id if the whole word is a token.
 
     Each step of the fold merges the pair of neighbours with the lowest rank,
-    the leftmost of equals, as long as there is one.
+    the leftmost of equals, as long as there is one.  Other words end as two
+    tokens at least, so they take two steps less than they have bytes.
     """
 
     def step(tokens: Column, _: Column) -> Column:
@@ -88,7 +89,7 @@ def merge_word(word: Column, pairs: PairRanks) -> Column:
         # A transform of one element works the best pair out once.
         return F.get(F.transform(F.array(best), merge), F.lit(0))
 
-    return F.aggregate(word, word, step)
+    return F.aggregate(F.slice(word, 3, LONGEST_FOLDED), word, step)
 
 
 def _encode(docs: DataFrame, vocabulary: bytes, describe: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
